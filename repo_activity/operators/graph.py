@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repo_activity.functions.text import is_bot
+from repo_activity.session import shared_dir
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-12
@@ -34,6 +35,7 @@ def repo_actor_edges(events: DataFrame, skip_bots: bool = False) -> DataFrame:
 def repo_actor_components(events: DataFrame) -> DataFrame:
     """Label each repository with the smallest repository name reachable
     through shared actors (min-label propagation on the bipartite graph)."""
+    shared_dir(events.sparkSession)
     edges = repo_actor_edges(events).checkpoint()
     labels = edges.select("repo").distinct().withColumn("component", F.col("repo")).checkpoint()
     for _ in range(MAX_COMPONENT_ITERATIONS):
@@ -66,6 +68,7 @@ def repo_rank(events: DataFrame, damping: float = DAMPING,
     of S(x) - deg(b) r(b) / W(b), with S(x) = sum of r(a) / W(a) over x's
     repositories, and W(a) = sum over a's actors of (repos(x) - 1).
     """
+    shared_dir(events.sparkSession)
     edges = repo_actor_edges(events, skip_bots=True).checkpoint()
     actor_size = edges.groupBy("actor").agg(F.count(F.lit(1)).alias("repos_of_actor"))
     repos = (edges.join(actor_size, "actor").groupBy("repo")

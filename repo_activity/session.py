@@ -23,19 +23,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need scratch tables or streaming checkpoints place them here,
     because this folder is visible to every executor and survives the loss
-    of any of them.  A machine-local temporary folder would not.
+    of any of them.  A machine-local temporary folder would not.  When the
+    session names none, a ``_checkpoints`` folder inside the warehouse
+    directory (shared storage on a cluster) becomes the checkpoint folder.
     """
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

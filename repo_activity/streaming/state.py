@@ -1,0 +1,125 @@
+"""Custom stateful operators on ``applyInPandasWithState``.
+
+Both keep a small state per key in Spark's checkpointed state store and
+touch only the keys of the current micro-batch: the first stored copy of
+each event id, and the activity sessions of each actor.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from repo_activity.sources.schema import COPY_TIE_COLUMNS, REPO_EVENTS, STORED_COLUMNS
+from repo_activity.streaming.common import overwrite_batch, run_available
+
+# The per-key functions below run in executor Python workers; ship them by
+# value so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FIRST_COPY_ORDER = ["inserted_at", "run_id", *COPY_TIE_COLUMNS, "org"]
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+SESSION_COLUMNS = "actor string, session_start timestamp, session_end timestamp, events long"
+SESSION_STATE = "starts array<long>, lasts array<long>, counts array<long>"
+
+
+def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit an id's first copy the first time the id is seen; remember it."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values(FIRST_COPY_ORDER, na_position="first", kind="mergesort").head(1)
+    state.update((True,))
+    yield first[STORED_COLUMNS]
+
+
+def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
+                        checkpoint: str) -> None:
+    """Drop repeated copies as they arrive, keeping each id's first stored copy.
+
+    Rows without an id all pass through.  The output is a Parquet file sink,
+    which commits each micro-batch exactly once.
+    """
+    keyed = events.where(F.col("id").isNotNull()).select(STORED_COLUMNS)
+    firsts = keyed.groupBy("id").applyInPandasWithState(
+        _first_copy, outputStructType=REPO_EVENTS, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    passed = events.where(F.col("id").isNull()).select(STORED_COLUMNS)
+    run_available(firsts.unionByName(passed).writeStream.format("parquet")
+                  .option("path", out_path).option("checkpointLocation", checkpoint)
+                  .outputMode("append"))
+
+
+def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray,
+                   gap: int = SESSION_GAP_MICROS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge intervals (start, last, count) into sessions: a new session starts
+    when an interval begins ``gap`` or more after everything before it."""
+    order = np.lexsort((lasts, starts))
+    s, la, c = starts[order], lasts[order], counts[order]
+    reach = np.maximum.accumulate(la)
+    new = np.ones(len(s), dtype=bool)
+    new[1:] = s[1:] - reach[:-1] >= gap
+    ids = np.cumsum(new) - 1
+    n = int(ids[-1]) + 1 if len(ids) else 0
+    out_s = s[new]
+    out_l = np.full(n, np.iinfo(np.int64).min, dtype=np.int64)
+    np.maximum.at(out_l, ids, la)
+    out_c = np.zeros(n, dtype=np.int64)
+    np.add.at(out_c, ids, c)
+    return out_s, out_l, out_c
+
+
+def _sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    times = [b["created_at"].astype("datetime64[us]").astype(np.int64).to_numpy() for b in batches]
+    new = np.concatenate(times) if times else np.empty(0, dtype=np.int64)
+    if state.exists:
+        old_s, old_l, old_c = (np.asarray(x, dtype=np.int64) for x in state.get)
+    else:
+        old_s = old_l = old_c = np.empty(0, dtype=np.int64)
+    s, la, c = merge_sessions(np.concatenate([old_s, new]), np.concatenate([old_l, new]),
+                              np.concatenate([old_c, np.ones(len(new), dtype=np.int64)]))
+    state.update((s.tolist(), la.tolist(), c.tolist()))
+    yield pd.DataFrame({
+        "actor": [key[0]] * len(s),
+        "session_start": pd.to_datetime(s, unit="us"),
+        "session_end": pd.to_datetime(la + SESSION_GAP_MICROS, unit="us"),
+        "events": c,
+    })
+
+
+def stream_actor_sessions(spark: SparkSession, events: DataFrame, out_path: str,
+                          checkpoint: str) -> None:
+    """Keep each actor's sessions (split by 30 silent minutes) current.
+
+    State per actor is its list of sessions, not its events; a late event
+    that bridges two sessions merges them.  Each micro-batch writes the
+    full, current session list of every actor it touched into its own
+    version folder; ``current_sessions`` reads the latest list per actor.
+    """
+    rows = events.where(F.col("actor").isNotNull() & F.col("created_at").isNotNull())
+    sessions = rows.select("actor", "created_at").groupBy("actor").applyInPandasWithState(
+        _sessions, outputStructType=SESSION_COLUMNS, stateStructType=SESSION_STATE,
+        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        overwrite_batch(df, out_path, batch_id)
+
+    run_available(sessions.writeStream.outputMode("update")
+                  .option("checkpointLocation", checkpoint).foreachBatch(write))
+
+
+def current_sessions(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each actor's sessions from the latest micro-batch that touched it."""
+    versions = spark.read.parquet(out_path)
+    latest = versions.groupBy("actor").agg(F.max("batch_id").alias("batch_id"))
+    return (versions.join(latest, ["actor", "batch_id"], "left_semi")
+            .select("actor", "session_start", "session_end", "events"))
