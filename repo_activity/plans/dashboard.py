@@ -2,9 +2,9 @@
 
 The snapshot is scanned once: every row is expanded into its chart keys
 (type, organisation, ref type, repository, minute and the freshness row),
-partially aggregated per executor and shuffled once.  The six results are
-then cut from that one aggregate (Spark reuses the shuffle for each of
-them) and written together into one folder, so readers always see a
+partially aggregated per executor and shuffled once.  The aggregate is
+checkpointed to the shared checkpoint folder, the six results are cut from
+it, and they are written together into one folder, so readers always see a
 consistent set.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repo_activity.operators.dashboard import DEFAULT_K, DEFAULT_LOOKBACK, as_timestamp
+from repo_activity.session import shared_dir
 
 REFRESH_COLUMNS = ["chart", "key_text", "minute", "count", "latest_event_time"]
 
@@ -42,8 +43,12 @@ def dashboard_results(events: DataFrame, as_of, lookback: dt.timedelta = DEFAULT
     )
     expanded = (events.select("created_at", F.inline(keys))
                 .where("use").drop("use"))
+    # The aggregate holds one row per chart key, far fewer than the input.  It
+    # is checkpointed so that the six cuts below read it, not the table: left
+    # lazy, the optimizer would push each cut's filter into its own scan.
+    shared_dir(events.sparkSession)
     agg = expanded.groupBy("chart", "key_text", "minute").agg(
-        F.count(F.lit(1)).alias("count"), F.max("created_at").alias("latest_event_time"))
+        F.count(F.lit(1)).alias("count"), F.max("created_at").alias("latest_event_time")).checkpoint()
 
     def chart(name: str) -> DataFrame:
         return agg.where(F.col("chart") == name)

@@ -6,11 +6,11 @@ first admitted source batch holding a malformed event stops the run (that
 batch and later ones store nothing; earlier ones stay stored).  Every other
 admitted event becomes one stored row stamped with its run's start time.
 
-The plan shuffles the page rows once, by ``(run_id, source_repo)``.  The
-budget and the stop rule run on the small per-source table (one row per run
-and source); its verdict is semi-joined back on the same keys, so the page
-side keeps its partitioning and only the small side moves.  Exploding,
-validating and flattening then run where the pages already are.
+The plan shuffles the page rows once, by ``run_id``.  The page walk,
+the per-source counts, the budget and the stop rule are windows whose keys
+all contain ``run_id``, so they run on that one partitioning without joining
+anything back, and exploding, validating and flattening then run where the
+pages already are.
 """
 
 from __future__ import annotations
@@ -20,9 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repo_activity.operators.budget import DEFAULT_BUDGET, SOURCE_ROW, record_budget, source_stats
+from repo_activity.operators.budget import DEFAULT_BUDGET, SOURCE_ROW
 from repo_activity.operators.events import flatten_events, malformed_events, malformed_reason
-from repo_activity.operators.feed import DEFAULT_MAX_PAGES, classify_pages, explode_pages, mark_accepted
+from repo_activity.operators.feed import (
+    DEFAULT_MAX_PAGES,
+    classify_pages,
+    explode_pages,
+    mark_accepted,
+)
 from repo_activity.sources import event_table
 from repo_activity.sources.schema import STORED_COLUMNS
 
@@ -36,45 +41,64 @@ class IngestFrames:
     report: DataFrame      # per run and source: fetched, admitted and stored counts
 
 
-def judge_sources(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
-                  budget: int | None = DEFAULT_BUDGET) -> tuple[DataFrame, DataFrame]:
-    """Mark pages and decide, per run and source, admission and storage.
+def judge_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+                budget: int | None = DEFAULT_BUDGET) -> DataFrame:
+    """Mark every capped page with its source's verdict.
 
-    Returns ``(marked, verdict)``: the pages with ``kept`` and ``n_events``,
-    and the per-source table with counts, ``admitted``, ``stored`` and
-    ``stops_run``.
+    Pages are hash-partitioned by ``run_id`` once; a run's pages are bounded
+    by its source list and its attempts.  Every later step is a window
+    whose partition keys contain ``run_id``, so it runs on that one
+    partitioning: the page walk per source, the source's event count and
+    malformed flag, the events of lower-ranked sources (a range frame over
+    ``source_rank``), admission, and the run's first malformed admitted
+    source.  Adds ``kept``, ``n_events``, ``has_malformed``, ``event_count``,
+    ``total_before``, ``admitted``, ``stored`` and ``stops_run``.
     """
-    marked = mark_accepted(classify_pages(pages), max_pages)
+    if budget is not None and budget < 1:
+        raise ValueError("budget must be at least 1, or None for no budget")
+    marked = mark_accepted(classify_pages(pages.repartition("run_id")), max_pages)
     elements = F.try_parse_json(F.col("body")).cast("array<variant>")
-    has_bad = F.when(F.col("kept"), F.exists(elements, lambda e: malformed_reason(e).isNotNull()))
-    marked = marked.withColumn("has_malformed", F.coalesce(has_bad, F.lit(False)))
-    judged = record_budget(source_stats(marked), budget)
+    page_bad = F.when(F.col("kept"), F.exists(elements, lambda e: malformed_reason(e).isNotNull()))
+    source = Window.partitionBy("run_id", "source_repo")
+    lower = (Window.partitionBy("run_id").orderBy("source_rank")
+             .rangeBetween(Window.unboundedPreceding, -1))
     run = Window.partitionBy("run_id")
-    first_bad = F.min(F.when(F.col("admitted") & F.col("has_malformed"), F.col("source_rank"))).over(run)
-    verdict = (judged.withColumn("_first_bad", first_bad)
-               .withColumn("stored", F.col("admitted") & (F.col("_first_bad").isNull()
-                                                         | (F.col("source_rank") < F.col("_first_bad"))))
-               .withColumn("stops_run", F.coalesce(F.col("source_rank") == F.col("_first_bad"), F.lit(False)))
-               .drop("_first_bad"))
-    return marked, verdict
+    kept_events = F.when(F.col("kept"), F.col("n_events")).otherwise(F.lit(0))
+    judged = (marked
+              .withColumn("has_malformed", F.coalesce(page_bad, F.lit(False)))
+              .withColumn("event_count", F.sum(kept_events).over(source).cast("long"))
+              .withColumn("source_bad", F.max("has_malformed").over(source))
+              .withColumn("total_before", F.coalesce(F.sum(kept_events).over(lower), F.lit(0)).cast("long")))
+    admitted = F.lit(True) if budget is None else F.col("total_before") < F.lit(budget)
+    judged = judged.withColumn("admitted", admitted)
+    first_bad = F.min(F.when(F.col("admitted") & F.col("source_bad"), F.col("source_rank"))).over(run)
+    return (judged.withColumn("_first_bad", first_bad)
+            .withColumn("stored", F.col("admitted") & (F.col("_first_bad").isNull()
+                                                      | (F.col("source_rank") < F.col("_first_bad"))))
+            .withColumn("stops_run", F.coalesce(F.col("source_rank") == F.col("_first_bad"), F.lit(False)))
+            .drop("_first_bad"))
 
 
 def ingest_frames(pages: DataFrame, runs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
                   budget: int | None = DEFAULT_BUDGET) -> IngestFrames:
-    """Plan an ingest of ``pages`` (any number of runs) without writing anything."""
-    marked, verdict = judge_sources(pages, max_pages, budget)
-    kept = marked.where("kept")
-    keys = ["run_id", "source_repo"]
-    stored_pages = kept.join(verdict.where("stored").select(*keys), keys, "left_semi")
-    stopping_pages = kept.join(verdict.where("stops_run").select(*keys), keys, "left_semi")
-    rows = flatten_events(explode_pages(stored_pages), runs)
-    quarantine = malformed_events(explode_pages(stopping_pages)).select(
+    """Plan an ingest of ``pages`` (any number of runs) without writing anything.
+
+    All three outputs derive from one judged page frame; a job that writes
+    them all should persist it (``ingest_run`` does).
+    """
+    return _frames(judge_pages(pages, max_pages, budget), runs)
+
+
+def _frames(judged: DataFrame, runs: DataFrame) -> IngestFrames:
+    kept = judged.where("kept")
+    rows = flatten_events(explode_pages(kept.where("stored")), runs)
+    quarantine = malformed_events(explode_pages(kept.where("stops_run"))).select(
         "run_id", "source_rank", "source_repo", "page", "position", "reason", "event_json")
-    report = verdict.select(
-        *SOURCE_ROW, F.col("event_count").alias("fetched"),
-        F.when(F.col("admitted"), F.col("event_count")).otherwise(0).alias("admitted"),
-        F.when(F.col("stored"), F.col("event_count")).otherwise(0).alias("stored"),
-        "stops_run")
+    report = judged.groupBy(*SOURCE_ROW).agg(
+        F.first("event_count").alias("fetched"),
+        F.first(F.when(F.col("admitted"), F.col("event_count")).otherwise(0)).alias("admitted"),
+        F.first(F.when(F.col("stored"), F.col("event_count")).otherwise(0)).alias("stored"),
+        F.first("stops_run").alias("stops_run"))
     return IngestFrames(rows=rows, quarantine=quarantine, report=report)
 
 
@@ -89,7 +113,8 @@ def ingest_run(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_pat
     run the same way, and the whole table is then exported as a snapshot.
     Returns the rows stored for the ingested runs, read back from the table.
     """
-    frames = ingest_frames(pages, runs, max_pages, budget)
+    judged = judge_pages(pages, max_pages, budget).persist()
+    frames = _frames(judged, runs)
     event_table.create_event_table(spark, table_path)
     event_table.write_runs(spark, table_path, frames.rows)
     if quarantine_path:
@@ -98,6 +123,7 @@ def ingest_run(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_pat
     if report_path:
         (frames.report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(report_path))
+    judged.unpersist()
     if snapshot_path:
         event_table.export_snapshot(spark, table_path, snapshot_path)
     ingested = pages.select("run_id").distinct()

@@ -2,9 +2,8 @@
 
 These are Spark's stateful streaming aggregations: the per-key counts live
 in the state store and are checkpointed, so a restart resumes without
-double counting.  Results go out in complete mode (the whole, small result
-each micro-batch) or, for the watermarked count, in update mode into a
-folder versioned by micro-batch from which the latest value per key is read.
+double counting.  Results go out in complete mode: the whole, small result
+each micro-batch, replacing the previous one.
 """
 
 from __future__ import annotations
@@ -13,10 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repo_activity.operators.dashboard import DEFAULT_K
-from repo_activity.streaming.common import overwrite_batch, run_available
-
-WATERMARK_DELAY = "10 minutes"
-
+from repo_activity.streaming.common import run_available
 
 def _complete_to(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
@@ -93,34 +89,3 @@ def stream_sliding_type_counts(spark: SparkSession, events: DataFrame, out_path:
                       "type", "count"))
     run_available(counts.writeStream.outputMode("complete")
                   .option("checkpointLocation", checkpoint).foreachBatch(_complete_to(out_path)))
-
-
-def stream_watermarked_minutes(spark: SparkSession, events: DataFrame, out_path: str,
-                               checkpoint: str, delay: str = WATERMARK_DELAY) -> None:
-    """One-minute counts with bounded state: a watermark on event time drops
-    late events and evicts minutes older than it.
-
-    Spark advances the watermark between micro-batches to the greatest event
-    time seen minus ``delay``.  Updated minutes go to a folder versioned by
-    micro-batch; ``latest_per_key`` reads the final counts.
-    """
-    counts = (events.where(F.col("created_at").isNotNull())
-              .withWatermark("created_at", delay)
-              .groupBy(F.window("created_at", "1 minute").alias("w"))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("minute"), "count"))
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        overwrite_batch(df, out_path, batch_id)
-
-    run_available(counts.writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint).foreachBatch(write))
-
-
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """From a folder versioned by micro-batch, each key's row of its latest batch."""
-    versions = spark.read.parquet(path)
-    value_cols = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    latest = versions.groupBy(*keys).agg(
-        F.max(F.struct("batch_id", *value_cols)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
