@@ -7,6 +7,7 @@ runs inside whole-stage code generation on the executors; no Python UDF.
 from repo_activity.functions.json import (
     is_json_object,
     is_json_string,
+    json_elements,
     json_kind,
     json_present,
     json_text,
@@ -19,6 +20,7 @@ __all__ = [
     "is_bot",
     "is_json_object",
     "is_json_string",
+    "json_elements",
     "json_kind",
     "json_present",
     "json_text",

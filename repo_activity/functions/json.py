@@ -54,6 +54,12 @@ def json_kind(text) -> Column:
     )
 
 
+def json_elements(text) -> Column:
+    """The elements of a JSON array text as ``array<variant>``; NULL for any
+    other text (never an error, whatever the body holds)."""
+    return F.try_variant_get(F.try_parse_json(_col(text)), "$", "array<variant>")
+
+
 def json_present(v, path: str) -> Column:
     """True when the key at ``path`` exists, even holding a JSON null."""
     return F.variant_get(_col(v), path, "variant").isNotNull()

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repo_activity.functions.json import json_kind
+from repo_activity.functions.json import JSON_SPACE, json_elements, json_kind
 
 # Page outcomes, in the order a response is checked.
 NETWORK_ERROR = "network_error"
@@ -41,14 +41,21 @@ def cap_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame
     return pages.where(F.col("page").between(1, max_pages))
 
 
-def page_outcome(status="status", rate_limit_reset="rate_limit_reset",
-                 poll_interval="poll_interval", body="body") -> Column:
-    """The outcome of one response, which decides whether its page is kept and
-    whether paging goes on, stops or restarts."""
-    status, reset, poll, body = (F.col(c) if isinstance(c, str) else c
-                                 for c in (status, rate_limit_reset, poll_interval, body))
-    kind = json_kind(body)
-    trimmed = F.btrim(body, F.lit(" \t\n\r"))
+def _kind_of_trimmed(trimmed: Column, valid: Column) -> Column:
+    first = F.substring(trimmed, 1, 1)
+    last = F.substring(trimmed, -1, 1)
+    return (
+        F.when(~valid, F.lit(None).cast("string"))
+        .when((first == "[") & (last == "]"), F.lit("array"))
+        .when((first == "{") & (last == "}"), F.lit("object"))
+        .when((first == '"') & (last == '"'), F.lit("string"))
+        .when(trimmed.isin("true", "false"), F.lit("boolean"))
+        .when(trimmed == "null", F.lit("null"))
+        .when(trimmed.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.lit("number"))
+    )
+
+
+def _outcome(status: Column, reset: Column, poll: Column, trimmed: Column, kind: Column) -> Column:
     falsy = (
         ((kind == "array") & (F.json_array_length(trimmed) == 0))
         | ((kind == "object") & trimmed.rlike(r"^\{\s*\}\z"))
@@ -70,9 +77,32 @@ def page_outcome(status="status", rate_limit_reset="rate_limit_reset",
     )
 
 
+def page_outcome(status="status", rate_limit_reset="rate_limit_reset",
+                 poll_interval="poll_interval", body="body") -> Column:
+    """The outcome of one response, which decides whether its page is kept and
+    whether paging goes on, stops or restarts, as a single expression.
+
+    ``classify_pages`` computes the same outcome with the trimmed body and
+    its JSON kind as columns of their own, so they are evaluated once per page.
+    """
+    status, reset, poll, body = (F.col(c) if isinstance(c, str) else c
+                                 for c in (status, rate_limit_reset, poll_interval, body))
+    return _outcome(status, reset, poll, F.btrim(body, F.lit(JSON_SPACE)), json_kind(body))
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add ``outcome`` to every landed response (a map-side projection)."""
-    return pages.withColumn("outcome", page_outcome())
+    """Add ``outcome`` to every landed response.
+
+    The trimmed body and its JSON kind are computed once, as columns of
+    their own; the optimizer keeps them apart because the outcome refers to
+    them several times, so each body is trimmed and parsed once.
+    """
+    staged = (pages.withColumn("_trimmed", F.btrim("body", F.lit(JSON_SPACE)))
+              .withColumn("_valid", F.try_parse_json("body").isNotNull()))
+    staged = staged.withColumn("_kind", _kind_of_trimmed(F.col("_trimmed"), F.col("_valid")))
+    outcome = _outcome(F.col("status"), F.col("rate_limit_reset"), F.col("poll_interval"),
+                       F.col("_trimmed"), F.col("_kind"))
+    return staged.withColumn("outcome", outcome).drop("_trimmed", "_valid", "_kind")
 
 
 def latest_attempt(pages: DataFrame) -> DataFrame:
@@ -128,8 +158,13 @@ def mark_accepted(classified: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) ->
 
 
 def accepted_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """The kept pages, with their body, attempt and event count."""
-    return mark_accepted(classify_pages(pages), max_pages).where("kept").drop("kept")
+    """The kept pages, with their body, attempt and event count.
+
+    Pages are hash-partitioned by ``run_id`` before they are classified, so
+    the JSON checks run in parallel after the one shuffle, and the page walk
+    (partitioned by run and source) reuses that partitioning.
+    """
+    return mark_accepted(classify_pages(pages.repartition("run_id")), max_pages).where("kept").drop("kept")
 
 
 def explode_pages(accepted: DataFrame) -> DataFrame:
@@ -139,7 +174,7 @@ def explode_pages(accepted: DataFrame) -> DataFrame:
     operators need not parse it again) and ``event_json`` (its JSON text).
     Non-object elements still give a row.  The body column is dropped.
     """
-    elements = F.try_parse_json(F.col("body")).cast("array<variant>")
+    elements = json_elements("body")
     return (accepted
             .select(*[c for c in accepted.columns if c != "body"],
                     F.posexplode(elements).alias("position", "event"))

@@ -302,7 +302,7 @@ def page_outcome_counts(spark, tables_dir):
 
 
 def _marked(spark, tables_dir):
-    return feed.mark_accepted(feed.classify_pages(_pages(spark, tables_dir)))
+    return feed.mark_accepted(feed.classify_pages(_pages(spark, tables_dir).repartition("run_id")))
 
 
 def source_event_counts(spark, tables_dir):

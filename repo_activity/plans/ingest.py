@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repo_activity.operators.budget import DEFAULT_BUDGET, SOURCE_ROW
+from repo_activity.functions.json import json_elements
 from repo_activity.operators.events import flatten_events, malformed_events, malformed_reason
 from repo_activity.operators.feed import (
     DEFAULT_MAX_PAGES,
@@ -57,7 +58,7 @@ def judge_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
     if budget is not None and budget < 1:
         raise ValueError("budget must be at least 1, or None for no budget")
     marked = mark_accepted(classify_pages(pages.repartition("run_id")), max_pages)
-    elements = F.try_parse_json(F.col("body")).cast("array<variant>")
+    elements = json_elements("body")
     page_bad = F.when(F.col("kept"), F.exists(elements, lambda e: malformed_reason(e).isNotNull()))
     source = Window.partitionBy("run_id", "source_repo")
     lower = (Window.partitionBy("run_id").orderBy("source_rank")
