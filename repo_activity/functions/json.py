@@ -2,7 +2,7 @@
 
 Spark's JSON functions are forgiving: ``from_json`` turns absent keys, JSON
 nulls, wrong shapes and broken text alike into NULL, and ``try_parse_json``
-accepts text after the first value.  The feed rules need the differences,
+accepts text after the first value (``is_single_json_value`` closes that).  The feed rules need the differences,
 so these helpers parse into a variant (which keeps an absent key apart from
 a JSON null) and add the strictness checks the parser leaves out.
 """
@@ -35,16 +35,27 @@ def parse_strict_json(text) -> Column:
     return F.when(json_kind(text).isNotNull(), F.try_parse_json(text))
 
 
+def is_single_json_value(text) -> Column:
+    """True when ``text`` holds exactly one JSON value (white space around it).
+
+    The parser stops after the first value and ignores what follows, so the
+    text is parsed wrapped in brackets: ``[`` text ``]`` must be a valid
+    array of exactly one element, which fails for a second value, trailing
+    text or a trailing comma.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    return F.coalesce(F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+
+
 def json_kind(text) -> Column:
     """Kind of the JSON value in ``text``: array, object, string, number,
     boolean or null; NULL when the text is NULL or not strict JSON."""
     text = _col(text)
-    parsed = F.try_parse_json(text)
     body = F.btrim(text, F.lit(JSON_SPACE))
     first = F.substring(body, 1, 1)
     last = F.substring(body, -1, 1)
     return (
-        F.when(parsed.isNull(), F.lit(None).cast("string"))
+        F.when(~is_single_json_value(text), F.lit(None).cast("string"))
         .when((first == "[") & (last == "]"), F.lit("array"))
         .when((first == "{") & (last == "}"), F.lit("object"))
         .when((first == '"') & (last == '"'), F.lit("string"))

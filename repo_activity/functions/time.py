@@ -23,6 +23,9 @@ def parse_iso_instant(text) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     ok = text.rlike(ISO_INSTANT)
+    # Fast path: Spark's own parser handles Z and offsets up to 18 hours with
+    # up to six fraction digits; the pattern check above keeps it strict.
+    fast = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     local = F.regexp_extract(text, ISO_INSTANT, 1)
     fraction = F.substring(F.regexp_extract(text, ISO_INSTANT, 2), 1, 7)
     zone = F.regexp_extract(text, ISO_INSTANT, 3)
@@ -37,4 +40,5 @@ def parse_iso_instant(text) -> Column:
               F.when(sign == "-", -1).otherwise(1) * (hours * 3600 + minutes * 60))
     )
     micros = F.unix_micros(local_ts) - offset_seconds.cast("long") * F.lit(1_000_000)
-    return F.when(ok & offset_seconds.isNotNull(), F.timestamp_micros(micros))
+    slow = F.when(offset_seconds.isNotNull(), F.timestamp_micros(micros))
+    return F.when(ok, F.coalesce(fast, slow))

@@ -70,15 +70,52 @@ def malformed_reason(v="event") -> Column:
     )
 
 
+_MEMBERS = ["_repo", "_name", "_actor", "_payload", "_created", "_created_text", "_created_at"]
+
+
+def check_events(events: DataFrame) -> DataFrame:
+    """Add ``reason`` (NULL for a well-formed event) and ``_created_at``, the
+    parsed event time.
+
+    The members the rules look at are extracted once, as columns of their
+    own, so each rule reads them instead of walking the variant again, and
+    the event time is parsed once for both the check and the stored value.
+    """
+    v = F.col("event")
+    staged = (events
+              .withColumn("_repo", _member(v, "repo"))
+              .withColumn("_name", F.variant_get(v, "$.repo.name", "variant"))
+              .withColumn("_actor", _member(v, "actor"))
+              .withColumn("_payload", _member(v, "payload"))
+              .withColumn("_created", _member(v, "created_at")))
+    staged = staged.withColumn(
+        "_created_text", F.when(is_json_string("_created"), F.variant_get("_created", "$", "string")))
+    staged = staged.withColumn("_created_at", parse_iso_instant("_created_text"))
+
+    def bad_object(c):
+        return F.col(c).isNotNull() & ~is_json_object(c)
+
+    bad_time = (F.col("_created").isNotNull() & ~F.is_variant_null("_created")
+                & F.col("_created_at").isNull())
+    reason = (
+        F.when(~is_json_object(v), F.lit(NOT_OBJECT))
+        .when(bad_object("_repo"), F.lit(BAD_REPO))
+        .when(F.col("_name").isNotNull() & ~is_json_string("_name"), F.lit(BAD_REPO_NAME))
+        .when(bad_object("_actor"), F.lit(BAD_ACTOR))
+        .when(bad_object("_payload"), F.lit(BAD_PAYLOAD))
+        .when(bad_time, F.lit(BAD_CREATED_AT))
+    )
+    return staged.withColumn("reason", reason).drop(*[c for c in _MEMBERS if c != "_created_at"])
+
+
 def malformed_events(events: DataFrame) -> DataFrame:
     """The exploded events that would fail a batch, with their reason."""
-    return (events.withColumn("reason", malformed_reason("event"))
-            .where(F.col("reason").isNotNull()))
+    return check_events(events).where(F.col("reason").isNotNull()).drop("_created_at")
 
 
 def well_formed_events(events: DataFrame) -> DataFrame:
-    """The exploded events no rule flags."""
-    return events.where(malformed_reason("event").isNull())
+    """The exploded events no rule flags (with ``_created_at``, the parsed time)."""
+    return check_events(events).where(F.col("reason").isNull()).drop("reason")
 
 
 def resolved_repo(v="event", polled="source_repo") -> Column:
@@ -116,11 +153,14 @@ def flatten_untyped(events: DataFrame) -> DataFrame:
 def conform_types(flat: DataFrame) -> DataFrame:
     """Order and cast flattened rows to the stored table schema.
 
-    ``created_at`` text becomes a UTC timestamp by the strict ISO rule; text
-    columns pass unchanged; the row count is kept.
+    ``created_at`` text becomes a UTC timestamp by the strict ISO rule (or
+    is taken from ``_created_at`` when the time was already parsed during
+    validation); text columns pass unchanged; the row count is kept.
     """
     created = F.col("created_at")
-    if dict(flat.dtypes).get("created_at") == "string":
+    if "_created_at" in flat.columns:
+        created = F.col("_created_at")
+    elif dict(flat.dtypes).get("created_at") == "string":
         created = parse_iso_instant(created)
     casts = {
         "created_at": created.cast("timestamp"),

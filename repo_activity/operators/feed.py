@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repo_activity.functions.json import JSON_SPACE, json_elements, json_kind
+from repo_activity.functions.json import JSON_SPACE, is_single_json_value, json_elements, json_kind
 
 # Page outcomes, in the order a response is checked.
 NETWORK_ERROR = "network_error"
@@ -98,7 +98,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     them several times, so each body is trimmed and parsed once.
     """
     staged = (pages.withColumn("_trimmed", F.btrim("body", F.lit(JSON_SPACE)))
-              .withColumn("_valid", F.try_parse_json("body").isNotNull()))
+              .withColumn("_valid", is_single_json_value("body")))
     staged = staged.withColumn("_kind", _kind_of_trimmed(F.col("_trimmed"), F.col("_valid")))
     outcome = _outcome(F.col("status"), F.col("rate_limit_reset"), F.col("poll_interval"),
                        F.col("_trimmed"), F.col("_kind"))
