@@ -185,3 +185,21 @@ def page_outcome_counts(classified: DataFrame) -> DataFrame:
     """Landed responses per source and outcome, with the runs they came from."""
     return (classified.groupBy("source_repo", "outcome")
             .agg(F.count(F.lit(1)).alias("pages"), F.countDistinct("run_id").alias("runs")))
+
+
+CAP_PAGES_SQL = """
+SELECT run_id, source_rank, source_repo, attempt, page, status, rate_limit_reset, poll_interval, body
+FROM feed_pages WHERE page BETWEEN 1 AND 5
+"""
+
+LATEST_ATTEMPT_SQL = """
+SELECT run_id, source_rank, source_repo, attempt, page, status, body
+FROM feed_pages
+QUALIFY attempt = max(attempt) OVER (PARTITION BY run_id, source_repo)
+"""
+
+SCAN_FEED_PAGES_SQL = """
+SELECT run_id, source_rank, source_repo, attempt, page, status, rate_limit_reset, poll_interval, body,
+       fetched_at AT TIME ZONE 'UTC' AS fetched_at
+FROM feed_pages WHERE source_repo IN (SELECT source_repo FROM feed_sources)
+"""

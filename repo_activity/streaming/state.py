@@ -1,8 +1,7 @@
-"""Custom stateful operators on ``applyInPandasWithState``.
+"""Actor sessions, a custom stateful operator on ``applyInPandasWithState``.
 
-Both keep a small state per key in Spark's checkpointed state store and
-touch only the keys of the current micro-batch: the first stored copy of
-each event id, and the activity sessions of each actor.
+The state per actor is its list of sessions, kept in Spark's checkpointed
+state store; each micro-batch touches only the actors it carries.
 """
 
 from __future__ import annotations
@@ -17,48 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from repo_activity.sources.schema import COPY_TIE_COLUMNS, REPO_EVENTS, STORED_COLUMNS
 from repo_activity.streaming.common import overwrite_batch, run_available
 
-# The per-key functions below run in executor Python workers; ship them by
+# The per-actor function below runs in executor Python workers; ship it by
 # value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FIRST_COPY_ORDER = ["inserted_at", "run_id", *COPY_TIE_COLUMNS, "org"]
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 SESSION_COLUMNS = "actor string, session_start timestamp, session_end timestamp, events long"
 SESSION_STATE = "starts array<long>, lasts array<long>, counts array<long>"
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's first copy the first time the id is seen; remember it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(FIRST_COPY_ORDER, na_position="first", kind="mergesort").head(1)
-    state.update((True,))
-    yield first[STORED_COLUMNS]
-
-
-def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
-                        checkpoint: str) -> None:
-    """Drop repeated copies as they arrive, keeping each id's first stored copy.
-
-    Rows without an id all pass through.  The output is a Parquet file sink,
-    which commits each micro-batch exactly once.
-    """
-    keyed = events.where(F.col("id").isNotNull()).select(STORED_COLUMNS)
-    firsts = keyed.groupBy("id").applyInPandasWithState(
-        _first_copy, outputStructType=REPO_EVENTS, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    passed = events.where(F.col("id").isNull()).select(STORED_COLUMNS)
-    run_available(firsts.unionByName(passed).writeStream.format("parquet")
-                  .option("path", out_path).option("checkpointLocation", checkpoint)
-                  .outputMode("append"))
-
-
 def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray,
                    gap: int = SESSION_GAP_MICROS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge intervals (start, last, count) into sessions: a new session starts

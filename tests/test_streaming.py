@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from repo_activity.operators import copies, dashboard
 from repo_activity.plans import catalog, ingest
 from repo_activity.sources.schema import REPO_EVENTS, STORED_COLUMNS
-from repo_activity.streaming import aggregates, feed, late, state
+from repo_activity.streaming import aggregates, dedup, feed, late, state
 from repo_activity.streaming.common import event_stream, page_stream
 from tests.conftest import data_dir
 
@@ -102,8 +102,8 @@ def test_dedup_stream_equals_batch(spark, scratch):
     folder = data_dir("odd")
     src = f"{scratch}/src"
     _landed_events(spark, folder, src)
-    state.stream_dedup_events(spark, event_stream(spark, src, 40), f"{scratch}/out", f"{scratch}/ck")
-    got = Counter(map(tuple, spark.read.schema(REPO_EVENTS).parquet(f"{scratch}/out").select(STORED_COLUMNS).collect()))
+    dedup.stream_dedup_events(spark, event_stream(spark, src, 40), f"{scratch}/out", f"{scratch}/ck")
+    got = Counter(map(tuple, dedup.deduplicated(spark, f"{scratch}/out").collect()))
     want = Counter(map(tuple, copies.dedup_events(catalog._events(spark, folder)).collect()))
     assert got == want
 
