@@ -2,9 +2,10 @@
 
 Spark's JSON functions are forgiving: ``from_json`` turns absent keys, JSON
 nulls, wrong shapes and broken text alike into NULL, and ``try_parse_json``
-accepts text after the first value (``is_single_json_value`` closes that).  The feed rules need the differences,
+accepts text after the first value.  The feed rules need the differences,
 so these helpers parse into a variant (which keeps an absent key apart from
-a JSON null) and add the strictness checks the parser leaves out.
+a JSON null) and add the strictness checks the parser leaves out
+(``is_single_json_value`` rejects text after the value).
 """
 
 from __future__ import annotations

@@ -73,8 +73,8 @@ def record_budget(counts: DataFrame, budget: int | None = DEFAULT_BUDGET) -> Dat
 def source_starvation(counts: DataFrame, sources: DataFrame,
                       budget: int | None = DEFAULT_BUDGET) -> DataFrame:
     """How often each listed source is polled and admitted across runs."""
-    judged = record_budget(counts, budget)
-    per_source = judged.groupBy("source_rank", "source_repo").agg(
+    assessed = record_budget(counts, budget)
+    per_source = assessed.groupBy("source_rank", "source_repo").agg(
         F.count(F.lit(1)).alias("runs_polled"),
         F.count(F.when(F.col("admitted"), 1)).alias("runs_admitted"),
         F.sum("event_count").alias("events_fetched"),

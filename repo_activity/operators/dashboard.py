@@ -120,7 +120,7 @@ def latest_event_time(events: DataFrame) -> DataFrame:
     return events.agg(F.max("created_at").alias("latest_event_time"))
 
 
-# The reference time the table-folder jobs use: the minute of the newest
+# The as-of time the table-folder jobs use: the minute of the newest
 # stored row, i.e. "now" as of the last ingest.
 AS_OF_SQL = "(SELECT date_trunc('minute', max(inserted_at)) FROM repo_events)"
 

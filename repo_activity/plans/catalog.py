@@ -8,7 +8,7 @@ declared schema and returns a lazily planned DataFrame.  Jobs that write
 the session's shared ``spark.checkpoint.dir`` and return what they wrote.
 
 Reports that depend on "now" use the minute of the newest stored row as
-their reference time, which is the current time as of the last ingest.
+their as-of time, which is the current time as of the last ingest.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def ref_type_counts(spark, tables_dir):
 
 
 def events_per_minute(spark, tables_dir):
-    """Rows per minute over the two days before the reference time, oldest first."""
+    """Rows per minute over the two days before the as-of time, oldest first."""
     events = _events(spark, tables_dir)
     return dashboard.events_per_minute(events, default_as_of(events))
 
@@ -95,7 +95,7 @@ def filter_not_null(spark, tables_dir):
 
 
 def filter_trailing_window(spark, tables_dir):
-    """Stored rows from the two days before the reference time on, future rows included."""
+    """Stored rows from the two days before the as-of time on, future rows included."""
     events = _events(spark, tables_dir)
     return dashboard.filter_trailing_window(events, default_as_of(events))
 
@@ -145,7 +145,7 @@ def top_actors(spark, tables_dir):
 
 
 def repo_freshness(spark, tables_dir):
-    """Per repository: newest event and stored times, and staleness at the reference time."""
+    """Per repository: newest event and stored times, and staleness at the as-of time."""
     events = _events(spark, tables_dir)
     return activity.repo_freshness(events, default_as_of(events))
 
@@ -208,7 +208,7 @@ def hourly_spikes(spark, tables_dir):
 
 
 def minute_gap_fill(spark, tables_dir):
-    """A dense per-minute series over the two days before the reference time."""
+    """A dense per-minute series over the two days before the as-of time."""
     events = _events(spark, tables_dir)
     return timeseries.minute_gap_fill(spark, events, default_as_of(events))
 

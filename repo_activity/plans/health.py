@@ -14,9 +14,9 @@ HEALTH_COLUMNS = [
 ]
 
 
-def run_health_from_stats(judged: DataFrame, runs: DataFrame) -> DataFrame:
+def run_health_from_stats(assessed: DataFrame, runs: DataFrame) -> DataFrame:
     """Roll the per-source table (with ``admitted``) up to one row per run."""
-    per_run = judged.groupBy("run_id").agg(
+    per_run = assessed.groupBy("run_id").agg(
         F.countDistinct("source_repo").alias("sources_polled"),
         F.sum("pages_landed").cast("long").alias("pages_landed"),
         F.sum("pages_kept").cast("long").alias("pages_kept"),
@@ -34,5 +34,5 @@ def run_health_report(pages: DataFrame, runs: DataFrame, max_pages: int = DEFAUL
     """Per run with landed pages: pages landed and kept, failures, restarts,
     events fetched and admitted, and the run's start and finish times."""
     marked = mark_accepted(classify_pages(pages.repartition("run_id")), max_pages)
-    judged = record_budget(source_stats(marked), budget)
-    return run_health_from_stats(judged, runs)
+    assessed = record_budget(source_stats(marked), budget)
+    return run_health_from_stats(assessed, runs)

@@ -42,7 +42,7 @@ class IngestFrames:
     report: DataFrame      # per run and source: fetched, admitted and stored counts
 
 
-def judge_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+def assess_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
                 budget: int | None = DEFAULT_BUDGET) -> DataFrame:
     """Mark every capped page with its source's verdict.
 
@@ -65,15 +65,15 @@ def judge_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
              .rangeBetween(Window.unboundedPreceding, -1))
     run = Window.partitionBy("run_id")
     kept_events = F.when(F.col("kept"), F.col("n_events")).otherwise(F.lit(0))
-    judged = (marked
+    assessed = (marked
               .withColumn("has_malformed", F.coalesce(page_bad, F.lit(False)))
               .withColumn("event_count", F.sum(kept_events).over(source).cast("long"))
               .withColumn("source_bad", F.max("has_malformed").over(source))
               .withColumn("total_before", F.coalesce(F.sum(kept_events).over(lower), F.lit(0)).cast("long")))
     admitted = F.lit(True) if budget is None else F.col("total_before") < F.lit(budget)
-    judged = judged.withColumn("admitted", admitted)
+    assessed = assessed.withColumn("admitted", admitted)
     first_bad = F.min(F.when(F.col("admitted") & F.col("source_bad"), F.col("source_rank"))).over(run)
-    return (judged.withColumn("_first_bad", first_bad)
+    return (assessed.withColumn("_first_bad", first_bad)
             .withColumn("stored", F.col("admitted") & (F.col("_first_bad").isNull()
                                                       | (F.col("source_rank") < F.col("_first_bad"))))
             .withColumn("stops_run", F.coalesce(F.col("source_rank") == F.col("_first_bad"), F.lit(False)))
@@ -84,18 +84,18 @@ def ingest_frames(pages: DataFrame, runs: DataFrame, max_pages: int = DEFAULT_MA
                   budget: int | None = DEFAULT_BUDGET) -> IngestFrames:
     """Plan an ingest of ``pages`` (any number of runs) without writing anything.
 
-    All three outputs derive from one judged page frame; a job that writes
+    All three outputs derive from one assessed page frame; a job that writes
     them all should persist it (``ingest_run`` does).
     """
-    return _frames(judge_pages(pages, max_pages, budget), runs)
+    return _frames(assess_pages(pages, max_pages, budget), runs)
 
 
-def _frames(judged: DataFrame, runs: DataFrame) -> IngestFrames:
-    kept = judged.where("kept")
+def _frames(assessed: DataFrame, runs: DataFrame) -> IngestFrames:
+    kept = assessed.where("kept")
     rows = flatten_events(explode_pages(kept.where("stored")), runs)
     quarantine = malformed_events(explode_pages(kept.where("stops_run"))).select(
         "run_id", "source_rank", "source_repo", "page", "position", "reason", "event_json")
-    report = judged.groupBy(*SOURCE_ROW).agg(
+    report = assessed.groupBy(*SOURCE_ROW).agg(
         F.first("event_count").alias("fetched"),
         F.first(F.when(F.col("admitted"), F.col("event_count")).otherwise(0)).alias("admitted"),
         F.first(F.when(F.col("stored"), F.col("event_count")).otherwise(0)).alias("stored"),
@@ -114,8 +114,8 @@ def ingest_run(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_pat
     run the same way, and the whole table is then exported as a snapshot.
     Returns the rows stored for the ingested runs, read back from the table.
     """
-    judged = judge_pages(pages, max_pages, budget).persist()
-    frames = _frames(judged, runs)
+    assessed = assess_pages(pages, max_pages, budget).persist()
+    frames = _frames(assessed, runs)
     event_table.create_event_table(spark, table_path)
     event_table.write_runs(spark, table_path, frames.rows)
     if quarantine_path:
@@ -124,7 +124,7 @@ def ingest_run(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_pat
     if report_path:
         (frames.report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(report_path))
-    judged.unpersist()
+    assessed.unpersist()
     if snapshot_path:
         event_table.export_snapshot(spark, table_path, snapshot_path)
     ingested = pages.select("run_id").distinct()

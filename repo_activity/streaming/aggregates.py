@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from repo_activity.operators.dashboard import DEFAULT_K
 from repo_activity.streaming.common import run_available
 
+
 def _complete_to(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(path)

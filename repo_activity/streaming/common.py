@@ -44,3 +44,26 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def previous_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows the previous micro-batch wrote under ``path`` with ``overwrite_batch``.
+
+    Normally that is the ``batch_id - 1`` partition, read directly, so the
+    cost does not grow with the stream's history; if it is missing, the
+    newest earlier partition is used.  None when no earlier batch wrote any.
+    """
+    from pyspark.sql import functions as F
+
+    from repo_activity.sources.event_table import event_table_exists
+
+    direct = f"{path}/batch_id={batch_id - 1}"
+    if event_table_exists(spark, direct):
+        return spark.read.parquet(direct)
+    if not event_table_exists(spark, path):
+        return None
+    earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    newest = earlier.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    return earlier.where(F.col("batch_id") == newest).drop("batch_id")

@@ -13,7 +13,8 @@ newer than that; at exactly that storage time (a stored batch split across
 micro-batches, or an id first stored in the previous micro-batch's newest
 stored batch) it keeps the ids that micro-batch did not already emit.
 Progress per micro-batch is one timestamp and the ids emitted at it, which
-are bounded by the size of one stored batch.  Rows
+are bounded by the size of one stored batch; each micro-batch reads only
+the previous one's.  Rows
 without an id are never grouped (they would all share one key); a second,
 stateless query passes them through.
 """
@@ -24,22 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repo_activity.session import shared_dir
-from repo_activity.sources.event_table import event_table_exists
 from repo_activity.sources.schema import COPY_TIE_COLUMNS, STORED_COLUMNS
-from repo_activity.streaming.common import overwrite_batch, run_available
+from repo_activity.streaming.common import overwrite_batch, previous_batch, run_available
 
 _ORDER = ["inserted_at", "run_id", *COPY_TIE_COLUMNS]
 
 
 def _previous(spark: SparkSession, progress_path: str, batch_id: int):
-    """(batch_id, newest storage time in epoch microseconds) of the latest
-    earlier micro-batch, or None."""
-    if not event_table_exists(spark, progress_path):
+    """The previous micro-batch's newest storage time (epoch microseconds) and
+    the ids it emitted at that time, or None."""
+    earlier = previous_batch(spark, progress_path, batch_id)
+    if earlier is None:
         return None
-    earlier = spark.read.parquet(progress_path).where(F.col("batch_id") < batch_id)
-    row = earlier.agg(F.max(F.struct("batch_id", F.unix_micros("latest_inserted_at").alias("t")))
-                      .alias("p")).first()[0]
-    return None if row is None else (row["batch_id"], row["t"])
+    return earlier.select(F.unix_micros(F.max("latest_inserted_at"))).first()[0], earlier
 
 
 def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
@@ -51,7 +49,6 @@ def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
     firsts = (events.where(F.col("id").isNotNull()).groupBy("id")
               .agg(F.min(payload).alias("first"), F.max("inserted_at").alias("latest_inserted_at")))
     progress_path = f"{checkpoint}/progress"
-    boundary_path = f"{checkpoint}/boundary"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Materialise the emitted rows once (to the shared checkpoint folder);
@@ -62,10 +59,9 @@ def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
         if previous is None:
             new, carried, newest_before = batch, None, None
         else:
-            prev_batch, newest_before = previous
+            newest_before, progress = previous
             edge = F.timestamp_micros(F.lit(newest_before))
-            carried = (spark.read.parquet(boundary_path).where(F.col("batch_id") == prev_batch)
-                       .select("id"))
+            carried = progress.where(F.col("id").isNotNull()).select("id")
             # An id whose first copy lies in the newest stored batch seen so far
             # is new unless that stored batch already emitted it.
             marked = batch.join(carried.withColumn("_emitted", F.lit(True)), "id", "left")
@@ -80,10 +76,11 @@ def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
             boundary = new.where(first_at == edge_now).select("id")
             if carried is not None and newest == newest_before:
                 boundary = boundary.unionByName(carried)
-            overwrite_batch(boundary, boundary_path, batch_id)
-            overwrite_batch(spark.range(1).select(edge_now.alias("latest_inserted_at")),
-                            progress_path, batch_id)
-
+            # Progress: the newest storage time, with the ids emitted at it (one
+            # row with a NULL id keeps the time when there are none).
+            marker = spark.range(1).select(F.lit(None).cast("string").alias("id"))
+            progress_now = boundary.unionByName(marker).withColumn("latest_inserted_at", edge_now)
+            overwrite_batch(progress_now, progress_path, batch_id)
 
     run_available(firsts.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{checkpoint}/keyed").foreachBatch(sink))

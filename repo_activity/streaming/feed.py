@@ -8,10 +8,10 @@ so a run is complete once a page fetched after its finish has arrived; runs
 still open when the stream ends are completed at the end.
 
 Each micro-batch lands its pages in a folder partitioned by run and batch
-(a replayed batch overwrites its own partitions), records the newest fetch
-time it saw, and hands the pages of newly complete runs to the job's
-handler.  Handlers write per-run partitions with dynamic overwrite, and
-completed runs are recorded last, so a failure at any point is repaired by
+(a replayed batch overwrites its own partitions), hands the pages of newly
+complete runs to the job's handler, and records its progress last: the
+newest fetch time and the runs still open.  Handlers write per-run
+partitions with dynamic overwrite, so a failure at any point is repaired by
 replaying the batch.
 """
 
@@ -30,7 +30,7 @@ from repo_activity.plans.ingest import ingest_frames
 from repo_activity.sources import event_table
 from repo_activity.sources.event_table import event_table_exists
 from repo_activity.sources.schema import FEED_PAGES, STORED_COLUMNS
-from repo_activity.streaming.common import overwrite_batch, run_available
+from repo_activity.streaming.common import overwrite_batch, previous_batch, run_available
 
 RunHandler = Callable[[DataFrame], None]
 LANDED = T.StructType(FEED_PAGES.fields + [T.StructField("batch_id", T.LongType())])
@@ -42,14 +42,18 @@ def _write_per_run(df: DataFrame, path: str) -> None:
 
 
 class CompleteRuns:
-    """``foreachBatch`` handler that releases each landed run once it is complete."""
+    """``foreachBatch`` handler that releases each landed run once it is complete.
+
+    Progress per micro-batch is the newest fetch time seen so far and the runs
+    landed but not yet released; each micro-batch reads only the previous
+    one's, so the cost per micro-batch does not grow with the stream's history.
+    """
 
     def __init__(self, spark: SparkSession, runs: DataFrame, work_dir: str, handler: RunHandler):
         self.spark = spark
         self.runs = runs.select("run_id", "finished_at")
         self.landed = f"{work_dir}/landed"
         self.progress = f"{work_dir}/progress"
-        self.done = f"{work_dir}/done"
         self.handler = handler
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,32 +61,45 @@ class CompleteRuns:
         (pages.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id")
          .parquet(self.landed))
-        seen = pages.groupBy("run_id").agg(F.max("fetched_at").alias("max_fetched_at"))
-        overwrite_batch(seen, self.progress, batch_id)
-        progress = self.spark.read.parquet(self.progress).where(F.col("batch_id") <= batch_id)
-        newest = progress.agg(F.unix_micros(F.max("max_fetched_at"))).first()[0]
-        if newest is None:
-            return
-        finished = self.runs.where(F.col("finished_at").isNotNull()
-                                   & (F.col("finished_at") < F.timestamp_micros(F.lit(newest))))
-        ready = progress.select("run_id").distinct().join(finished, "run_id")
-        self._release(ready)
+        seen = pages.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"))
+        previous = previous_batch(self.spark, self.progress, batch_id)
+        if previous is not None:
+            seen = seen.unionByName(previous.select("run_id", "fetched_at"))
+        seen = seen.persist()
+        newest = seen.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+        open_runs = seen.where(F.col("run_id").isNotNull()).select("run_id").distinct()
+        ready = []
+        if newest is not None:
+            finished = self.runs.where(F.col("finished_at").isNotNull()
+                                       & (F.col("finished_at") < F.timestamp_micros(F.lit(newest))))
+            ready = self._release(open_runs.join(finished, "run_id", "left_semi"))
+        still_open = open_runs.where(~F.col("run_id").isin(ready)) if ready else open_runs
+        # One row per open run, plus one row keeping the newest fetch time.
+        marker = self.spark.range(1).select(
+            F.lit(None).cast("long").alias("run_id"),
+            (F.lit(None).cast("timestamp") if newest is None else F.timestamp_micros(F.lit(newest)))
+            .alias("fetched_at"))
+        progress = still_open.withColumn("fetched_at", F.lit(None).cast("timestamp")).unionByName(marker)
+        overwrite_batch(progress, self.progress, batch_id)
+        seen.unpersist()
 
     def finish(self) -> None:
-        """Release every landed run not yet processed (the stream has ended)."""
-        if event_table_exists(self.spark, self.progress):
-            self._release(self.spark.read.parquet(self.progress).select("run_id").distinct())
-
-    def _release(self, candidates: DataFrame) -> None:
-        if event_table_exists(self.spark, self.done):
-            candidates = candidates.join(self.spark.read.parquet(self.done), "run_id", "left_anti")
-        run_ids = sorted({r[0] for r in candidates.select("run_id").distinct().collect()})
-        if not run_ids:
+        """Release every landed run still open (the stream has ended)."""
+        if not event_table_exists(self.spark, self.progress):
+            return
+        newest_batch = self.spark.read.parquet(self.progress).agg(F.max("batch_id")).first()[0]
+        if newest_batch is None:
             return
-        pages = self.spark.read.schema(LANDED).parquet(self.landed).where(F.col("run_id").isin(run_ids)).select([f.name for f in FEED_PAGES.fields])
-        self.handler(pages)
-        _write_per_run(self.spark.createDataFrame([(r,) for r in run_ids], "run_id long")
-                       .withColumn("done", F.lit(True)), self.done)
+        last = previous_batch(self.spark, self.progress, newest_batch + 1)
+        self._release(last.where(F.col("run_id").isNotNull()).select("run_id").distinct())
+
+    def _release(self, candidates: DataFrame) -> list[int]:
+        run_ids = sorted({r[0] for r in candidates.collect()})
+        if run_ids:
+            landed = self.spark.read.schema(LANDED).parquet(self.landed)
+            pages = landed.where(F.col("run_id").isin(run_ids)).select([f.name for f in FEED_PAGES.fields])
+            self.handler(pages)
+        return run_ids
 
 
 def run_page_stream(spark: SparkSession, pages: DataFrame, runs: DataFrame, work_dir: str,

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from repo_activity.functions.intervals import seconds_floor
 from repo_activity.session import use_utc
-from repo_activity.sources.event_table import event_table_exists
-from repo_activity.streaming.common import overwrite_batch, run_available
+from repo_activity.streaming.common import overwrite_batch, previous_batch, run_available
 
 DEFAULT_DELAY = dt.timedelta(minutes=10)
 LATE_COLUMNS = ["id", "repo", "created_at", "inserted_at", "watermark", "lateness_seconds"]
@@ -79,16 +78,23 @@ def split_late(batch: DataFrame, previous: tuple | None,
 
 
 def _previous(spark: SparkSession, progress_path: str, batch_id: int) -> tuple | None:
-    """The newest earlier micro-batch's progress, as three epoch-microsecond values."""
-    if not event_table_exists(spark, progress_path):
+    """The previous micro-batch's progress, as three epoch-microsecond values."""
+    earlier = previous_batch(spark, progress_path, batch_id)
+    if earlier is None:
         return None
-    earlier = spark.read.parquet(progress_path).where(F.col("batch_id") < batch_id)
-    row = earlier.agg(F.max(F.struct(
-        "batch_id", F.unix_micros("last_group").alias("g"), F.unix_micros("max_before_last").alias("b"),
-        F.unix_micros("max_through_last").alias("t"))).alias("p")).first()[0]
+    row = earlier.select(F.unix_micros("last_group").alias("g"), F.unix_micros("max_before_last").alias("b"),
+                         F.unix_micros("max_through_last").alias("t")).first()
     return None if row is None else (row["g"], row["b"], row["t"])
 
 
+def _carry(spark: SparkSession, progress_path: str, batch_id: int) -> None:
+    """A micro-batch without event times keeps the previous progress."""
+    earlier = previous_batch(spark, progress_path, batch_id)
+    if earlier is not None:
+        overwrite_batch(earlier.select("last_group", "max_before_last", "max_through_last"),
+                        progress_path, batch_id)
+
+
 def stream_watermark(spark: SparkSession, events: DataFrame, checkpoint: str, progress_path: str,
                      late_path: str | None = None, minutes_path: str | None = None,
                      delay: dt.timedelta = DEFAULT_DELAY) -> None:
@@ -107,6 +113,8 @@ def stream_watermark(spark: SparkSession, events: DataFrame, checkpoint: str, pr
             overwrite_batch(counts, minutes_path, batch_id)
         if progress.count():
             overwrite_batch(progress, progress_path, batch_id)
+        else:
+            _carry(spark, progress_path, batch_id)
         batch.unpersist()
 
     run_available(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
