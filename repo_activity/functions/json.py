@@ -45,7 +45,10 @@ def is_single_json_value(text) -> Column:
     text or a trailing comma.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    return F.coalesce(F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+    # Element 0 present and element 1 absent; path lookups, no array copy.
+    one = (F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+           & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+    return F.coalesce(one, F.lit(False))
 
 
 def json_kind(text) -> Column:
