@@ -79,13 +79,13 @@ def repo_rank(events: DataFrame, damping: float = DAMPING,
     if n == 0:
         return repos.select("repo", F.lit(0.0).alias("rank"))
     ranks = repos.select("repo", "deg", "weight", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = ranks.where(F.col("weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
         share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
         per_actor = (edges.join(ranks.select("repo", share.alias("s")), "repo")
                      .groupBy("actor").agg(F.sum("s").alias("S")))
         inflow = (edges.join(per_actor, "actor").groupBy("repo")
                   .agg(F.sum("S").alias("inflow")))
-        dangling = ranks.where(F.col("weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
         new_rank = (F.lit((1.0 - damping) / n)
                     + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
                                         - F.col("deg") * share + F.lit(dangling / n)))
@@ -93,8 +93,11 @@ def repo_rank(events: DataFrame, damping: float = DAMPING,
                    .select("repo", "deg", "weight", new_rank.alias("rank"),
                            F.abs(new_rank - F.col("rank")).alias("_delta"))
                    .checkpoint())
-        delta = updated.agg(F.sum("_delta")).first()[0] or 0.0
+        # One action per iteration: the change, and the next dangling mass.
+        stats = updated.agg(F.sum("_delta").alias("delta"),
+                            F.sum(F.when(F.col("weight") == 0, F.col("rank"))).alias("dangling")).first()
         ranks = updated.drop("_delta")
-        if delta < tolerance:
+        dangling = stats["dangling"] or 0.0
+        if (stats["delta"] or 0.0) < tolerance:
             break
     return ranks.select("repo", "rank")
