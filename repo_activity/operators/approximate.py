@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repo_activity.operators.activity import storage_lag
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from repo_activity.operators import activity, approximate, budget, clusters, copies, dashboard
 from repo_activity.operators import events as ev
 from repo_activity.operators import feed, graph, timeseries
-from repo_activity.plans import health, ingest
+from repo_activity.plans import health, ingest, keyed
 from repo_activity.plans import dashboard as refresh
 from repo_activity.session import new_work_dir, use_utc
 from repo_activity.sources import event_table
-from repo_activity.sources.tables import read_table, scan_feed_pages, table_path
+from repo_activity.sources.tables import read_table, scan_feed_pages, scan_parquet_glob, table_path
 
 PAGE_COLUMNS = ["run_id", "source_rank", "source_repo", "attempt", "page", "status",
                 "rate_limit_reset", "poll_interval", "body"]
@@ -395,8 +395,6 @@ def ingest_quarantine(spark, tables_dir):
 
 
 def upsert_events_by_id(spark, tables_dir):
-    from repo_activity.plans import keyed
-
     work = new_work_dir(spark, "keyed")
     history = _events(spark, tables_dir)
     new_rows = ingest.ingest_frames(_pages(spark, tables_dir), _runs(spark, tables_dir)).rows
@@ -406,8 +404,6 @@ def upsert_events_by_id(spark, tables_dir):
 
 def scan_snapshot(spark, prefix):
     """Read an exported snapshot folder (``prefix/*.parquet``)."""
-    from repo_activity.sources.tables import scan_parquet_glob
-
     use_utc(spark)
     return scan_parquet_glob(spark, f"{prefix.rstrip('/')}/*.parquet")
 

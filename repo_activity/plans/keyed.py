@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repo_activity.operators.copies import latest_copies
-from repo_activity.sources.event_table import _writer_settings
+from repo_activity.sources.event_table import _writer_settings, event_table_exists
 from repo_activity.sources.schema import REPO_EVENTS, STORED_COLUMNS
 
 DEFAULT_BUCKETS = 64
@@ -33,12 +33,6 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from repo_activity.sources.event_table import event_table_exists
-
-    return event_table_exists(spark, path)
-
-
 def merge_events_by_id(spark: SparkSession, path: str, new_rows: DataFrame,
                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge stored-table rows into the keyed table at ``path``.
@@ -52,7 +46,7 @@ def merge_events_by_id(spark: SparkSession, path: str, new_rows: DataFrame,
     if left_out:
         log.warning("merge left out %d rows with a NULL id", left_out)
     incoming = rows.where(F.col("id").isNotNull()).withColumn("bucket", _bucket(buckets))
-    if _exists(spark, path):
+    if event_table_exists(spark, path):
         touched = incoming.select("bucket").distinct()
         current = read_keyed(spark, path).join(touched, "bucket", "left_semi")
         candidates = current.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
