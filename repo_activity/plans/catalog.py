@@ -395,6 +395,7 @@ def ingest_quarantine(spark, tables_dir):
 
 
 def upsert_events_by_id(spark, tables_dir):
+    """A keyed table, one row per event id, merged from the stored table and a new ingest."""
     work = new_work_dir(spark, "keyed")
     history = _events(spark, tables_dir)
     new_rows = ingest.ingest_frames(_pages(spark, tables_dir), _runs(spark, tables_dir)).rows
@@ -409,5 +410,6 @@ def scan_snapshot(spark, prefix):
 
 
 def read_stored_table(spark, path):
+    """Read a run-partitioned event table with its declared schema."""
     use_utc(spark)
     return event_table.read_event_table(spark, path)
