@@ -1,53 +1,51 @@
-"""Merging event times into sessions in any chunking equals the row-by-row rule."""
+"""Sessions cut from 30-minute buckets equal the row-by-row gap rule."""
 
 from __future__ import annotations
 
-import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import datetime as dt
+import random
+from collections import Counter
 
-from repo_activity.streaming.state import SESSION_GAP_MICROS, merge_sessions
+from pyspark.sql import functions as F
 
-MINUTE = 60 * 1_000_000
+from repo_activity.streaming.sessions import SESSION_GAP, sessions_from_buckets
+
+T0 = dt.datetime(2026, 11, 1)
+GAP = dt.timedelta(minutes=30)
 
 
 def _rule(times):
     times = sorted(times)
-    out = []
-    start = prev = times[0]
-    n = 1
+    out, start, prev, n = [], times[0], times[0], 1
     for t in times[1:]:
-        if t - prev >= SESSION_GAP_MICROS:
-            out.append((start, prev, n))
+        if t - prev >= GAP:
+            out.append((start, prev + GAP, n))
             start, n = t, 0
         prev = t
         n += 1
-    out.append((start, prev, n))
+    out.append((start, prev + GAP, n))
     return out
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(min_value=0, max_value=600), min_size=1, max_size=60),
-       st.lists(st.integers(min_value=1, max_value=10), min_size=1, max_size=10))
-def test_chunked_merge_equals_rule(minutes, chunks):
-    times = [m * MINUTE for m in minutes]
-    s = la = c = np.empty(0, dtype=np.int64)
-    i = 0
-    for size in chunks * 10:
-        if i >= len(times):
-            break
-        part = np.array(times[i:i + size], dtype=np.int64)
-        i += size
-        s, la, c = merge_sessions(np.concatenate([s, part]), np.concatenate([la, part]),
-                                  np.concatenate([c, np.ones(len(part), dtype=np.int64)]))
-    if i < len(times):
-        part = np.array(times[i:], dtype=np.int64)
-        s, la, c = merge_sessions(np.concatenate([s, part]), np.concatenate([la, part]),
-                                  np.concatenate([c, np.ones(len(part), dtype=np.int64)]))
-    assert list(zip(s.tolist(), la.tolist(), c.tolist())) == _rule(times)
-
-
-def test_exact_gap_starts_a_new_session():
-    t = np.array([0, SESSION_GAP_MICROS, SESSION_GAP_MICROS * 2 - 1], dtype=np.int64)
-    s, la, c = merge_sessions(t, t, np.ones(3, dtype=np.int64))
-    assert list(c) == [1, 2]
+def test_bucket_sessions_equal_rule(spark):
+    rng = random.Random(11)
+    rows, want = [], Counter()
+    for a in range(300):
+        actor = f"actor{a}"
+        # Made-up activity: bursts, exact 30-minute gaps, repeats and sparse days.
+        steps = [rng.choice([0, 1, 29 * 60, 30 * 60, 30 * 60 - 1, 31 * 60, 3600 * 5])
+                 for _ in range(rng.randint(1, 25))]
+        t = T0 + dt.timedelta(seconds=rng.randint(0, 3600))
+        times = []
+        for s in steps:
+            t = t + dt.timedelta(seconds=s)
+            times.append(t)
+        rows += [(actor, x) for x in times]
+        want.update((actor, s, e, n) for s, e, n in _rule(times))
+    events = spark.createDataFrame(rows, "actor string, created_at timestamp")
+    buckets = (events.groupBy("actor", F.window("created_at", SESSION_GAP).alias("b"))
+               .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+                    F.count(F.lit(1)).alias("events"))
+               .select("actor", F.col("b.start").alias("bucket_start"), "first_at", "last_at", "events"))
+    got = Counter(map(tuple, sessions_from_buckets(buckets).collect()))
+    assert got == want

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from repo_activity.operators import copies, dashboard
 from repo_activity.plans import catalog, ingest
 from repo_activity.sources.schema import REPO_EVENTS
-from repo_activity.streaming import aggregates, dedup, feed, late, state
+from repo_activity.streaming import aggregates, dedup, feed, late, sessions
 from repo_activity.streaming.common import event_stream, page_stream
 from tests.conftest import data_dir
 
@@ -128,8 +128,8 @@ def test_actor_sessions_equal_brute_force(spark, scratch):
     folder = data_dir("sf0.01")
     src = f"{scratch}/src"
     _landed_events(spark, folder, src)
-    state.stream_actor_sessions(spark, event_stream(spark, src, 40), f"{scratch}/out", f"{scratch}/ck")
-    got = Counter(map(tuple, state.current_sessions(spark, f"{scratch}/out").collect()))
+    sessions.stream_actor_sessions(spark, event_stream(spark, src, 40), f"{scratch}/out", f"{scratch}/ck")
+    got = Counter(map(tuple, sessions.current_sessions(spark, f"{scratch}/out").collect()))
     pdf = pd.read_parquet(f"{folder}/repo_events.parquet").dropna(subset=["actor", "created_at"])
     pdf["created_at"] = pdf["created_at"].dt.tz_convert("UTC").dt.tz_localize(None)
     assert got == _brute_sessions(pdf)
