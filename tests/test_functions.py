@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from repo_activity.functions import is_bot, json_kind, org_of, parse_iso_instant
 from tests import feed_model as model
 
+# Event times made up for the test, valid and deliberately malformed.
 TIMES = [
     "2024-01-01T00:00:00Z", "2024-01-01T00:00:00.5Z", "2024-01-01T00:00:00.123456789Z",
     "2024-01-01T00:00:00+05:30", "2024-01-01T00:00:00-23:59", "2024-01-01T00:00:00+24:00",
@@ -41,6 +42,7 @@ def test_iso_instants_match_model(spark):
 
 
 def test_json_kinds(spark):
+    # JSON texts made up for the test; several are deliberately broken.
     bodies = {
         "[1]": "array", " [ ] ": "array", "[1] x": None, "[1,]": None, "NaN": None, "{}": "object",
         '{"a":1}': "object", '"s"': "string", "0": "number", "-1.5e3": "number", "01": None,
