@@ -101,3 +101,15 @@ def test_keyed_merge_latest_copy_wins_and_is_idempotent(spark, scratch):
                       "3": "PushEvent", "4": "PushEvent"}
     again = keyed.merge_events_by_id(spark, path, spark.createDataFrame(new + unkeyed, REPO_EVENTS))
     assert _bag(again) == first_rows
+
+
+def test_feed_pages_scan_json_landing_equals_parquet(spark, scratch):
+    from repo_activity.sources.tables import scan_feed_pages, table_path
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    parquet = scan_feed_pages(spark, table_path(folder, "feed_pages"))
+    parquet.write.json(f"{scratch}/landed_json")
+    landed = scan_feed_pages(spark, f"{scratch}/landed_json", file_format="json")
+    assert landed.schema == parquet.schema
+    assert Counter(map(tuple, landed.collect())) == Counter(map(tuple, parquet.collect()))
