@@ -4,8 +4,7 @@ Two repositories are linked when some actor has rows in both.  Building the
 repository-to-repository edge list would emit every pair of repositories an
 actor touched, which explodes for busy bots, so both algorithms here work on
 the bipartite repository-actor edge list instead: one distinct row per
-(repo, actor), and each iteration is two grouped aggregates and two joins
-over it.  Iterations cut their lineage with ``checkpoint()`` (which writes
+(repo, actor).  Iterations cut their lineage with ``checkpoint()`` (which writes
 to the shared ``spark.checkpoint.dir``), so a lost executor recomputes at
 most one iteration and the plans do not grow with the iteration count.
 """
@@ -20,8 +19,6 @@ from repo_activity.session import shared_dir
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-12
-MAX_RANK_ITERATIONS = 200
-MAX_COMPONENT_ITERATIONS = 1_000
 
 
 def repo_actor_edges(events: DataFrame, skip_bots: bool = False) -> DataFrame:
@@ -32,33 +29,51 @@ def repo_actor_edges(events: DataFrame, skip_bots: bool = False) -> DataFrame:
     return edges.select("repo", "actor").distinct()
 
 
-def repo_actor_components(events: DataFrame) -> DataFrame:
-    """Label each repository with the smallest repository name reachable
-    through shared actors (min-label propagation on the bipartite graph)."""
-    shared_dir(events.sparkSession)
-    edges = repo_actor_edges(events).checkpoint()
-    labels = edges.select("repo").distinct().withColumn("component", F.col("repo")).checkpoint()
-    for _ in range(MAX_COMPONENT_ITERATIONS):
-        actor_label = (edges.join(labels, "repo").groupBy("actor")
-                       .agg(F.min("component").alias("via_actor")))
-        offered = (edges.join(actor_label, "actor").groupBy("repo")
-                   .agg(F.min("via_actor").alias("offered")))
-        updated = (labels.join(offered, "repo", "left")
-                   .select("repo", F.least("component", F.coalesce("offered", "component"))
-                           .alias("component"),
-                           (F.coalesce(F.col("offered"), F.col("component")) < F.col("component"))
-                           .alias("_changed"))
-                   .checkpoint())
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node: node, component.
+
+    ``edges`` holds pairs of comparable values in its first two columns, in any direction and
+    number. Alternates the large-star and small-star steps, which halve long chains: every node
+    hands its larger neighbours, then its smaller ones, to the smallest node it knows. Ends when a
+    round changes nothing, whatever the graph's diameter.
+    """
+    shared_dir(edges.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    nodes = edges.select(a.alias("node")).union(edges.select(b)).where("node is not null").distinct()
+    links = (edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        both = links.union(links.select("low", "high")).toDF("node", "near")
+        least = both.groupBy("node").agg(F.min("near").alias("least"))
+        large = (both.join(least, "node").where("near > node")
+                 .select(F.col("near").alias("high"), F.least("least", "node").alias("low")).distinct())
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = (large.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+                 .union(least.select("high", "least")).distinct())
+        links = small.checkpoint()
+        new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if new == state:
             break
-    return labels
+        state = new
+    return (nodes.join(links.withColumnRenamed("high", "node"), "node", "left")
+            .select("node", F.coalesce("low", "node").alias("component")))
+
+
+def repo_actor_components(events: DataFrame) -> DataFrame:
+    """Label each repository with the smallest repository name reachable through shared actors.
+
+    Each actor links its repositories to the smallest one of them, which joins the same
+    repositories as all their pairs would.
+    """
+    edges = repo_actor_edges(events)
+    first = edges.groupBy("actor").agg(F.min("repo").alias("first"))
+    links = edges.join(first, "actor").select("repo", "first").distinct()
+    return connected_components(links).select(F.col("node").alias("repo"), "component")
 
 
 def repo_rank(events: DataFrame, damping: float = DAMPING,
-              tolerance: float = RANK_TOLERANCE,
-              max_iterations: int = MAX_RANK_ITERATIONS) -> DataFrame:
+              tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """PageRank over the repository graph weighted by shared non-bot actors.
 
     With w(a, b) the number of actors shared by repositories a != b and W(a)
@@ -80,7 +95,7 @@ def repo_rank(events: DataFrame, damping: float = DAMPING,
         return repos.select("repo", F.lit(0.0).alias("rank"))
     ranks = repos.select("repo", "deg", "weight", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(F.col("weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
         per_actor = (edges.join(ranks.select("repo", share.alias("s")), "repo")
                      .groupBy("actor").agg(F.sum("s").alias("S")))
