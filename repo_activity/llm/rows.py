@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repo_activity.session import new_work_dir
+
 
 def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
@@ -13,3 +15,10 @@ def row_key() -> Column:
 def keyed(docs: DataFrame) -> DataFrame:
     """doc_id, row and text of documents."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), "text")
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """The same rows from a Parquet table in the shared folder, so that later steps don't compute them again."""
+    folder = new_work_dir(frame.sparkSession, label)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -25,22 +25,28 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
-from math import ceil, comb, exp, floor, log, sqrt
+from math import ceil, comb, exp, log, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repo_activity.llm.rows import keyed
+from repo_activity.llm.rows import keyed, stored
 from repo_activity.llm.words import mix, ngrams, steps, word_hashes
 from repo_activity.operators.graph import connected_components
-from repo_activity.session import shared_dir
 
 #: Entries read from an inverted list for each key, against one for writing a key; sets the boundary
 #: between small and large sets.
 SCAN_COST = 8
 SKETCH_WORDS = 8
+#: The sizes of a band differ by this factor at most.
+BAND = 1.5
+
+
+def _first(band: int) -> int:
+    """The smallest size in a band."""
+    return ceil(BAND**band)
 
 
 def text_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -65,14 +71,13 @@ class Keys:
     """The keys under which a set meets its partners, for a threshold in percent."""
 
     def __init__(self, percent: int) -> None:
-        self.percent, self.share = percent, percent / 100
-        self.ratio = log(1 / self.share) * 1.0001  # partners are in the same or in neighbouring bands
+        self.percent = percent
         self.overlaps, self.segments = cache(self._overlaps), cache(self._segments)
         self.boundary = 0
         while self.boundary < 1000:
             n = self.boundary + 1
             subsets = sum(comb(n, o) for o in self.overlaps(n))
-            if subsets > SCAN_COST * sum(self.segments(self.band(n) + i)[0] for i in (-1, 0)):
+            if subsets > SCAN_COST * sum(self.segments(b)[0] for b in self.bands(n)):
                 break
             self.boundary = n
 
@@ -85,14 +90,17 @@ class Keys:
         sizes = range(-(-self.percent * n // 100), 100 * n // self.percent + 1)
         return sorted({o for m in sizes if (o := self.needed(n, m)) <= min(n, m)})
 
-    def band(self, n: int) -> int:
-        return floor(log(n) / self.ratio)
+    def bands(self, n: int) -> list[int]:
+        """The bands of sizes in which a set of n meets its partners: the smaller set's own one."""
+        own = int(log(n) / log(BAND) + 1e-9)
+        own += (n >= _first(own + 1)) - (n < _first(own))
+        return [own - 1, own] if 100 * (_first(own) - 1) >= self.percent * n else [own]
 
     def _segments(self, band: int) -> tuple[int, int]:
-        """Segments for sets of this band and the next, and how many of them may be left out when empty."""
-        largest = ceil(exp((band + 2) * self.ratio))
-        differ = floor(2 * largest * (100 - self.percent) / (100 + self.percent)) + 1
-        mean = differ * exp(-largest * self.share**2 / differ)
+        """Segments for the pairs of a band, and how many of them may be left out when empty."""
+        smallest, largest = _first(band), 100 * (_first(band + 1) - 1) // self.percent
+        differ = 2 * largest * (100 - self.percent) // (100 + self.percent) + 1
+        mean = differ * exp(-smallest / differ)
         spare = ceil(mean + 5 * sqrt(mean)) + 1
         return differ + spare, spare
 
@@ -105,16 +113,16 @@ class Keys:
             for overlap in self.overlaps(n):
                 left_out = [np.add.reduce(mixed[list(c)]) if c else np.uint64(0) for c in combinations(range(n), n - overlap)]
                 out.append(mix((total - np.array(left_out, np.uint64)) ^ np.uint64(overlap)))
-        if n >= self.share * (self.boundary + 1):
-            for band in (self.band(n) - 1, self.band(n)):
+        if 100 * n >= self.percent * (self.boundary + 1):
+            for band in self.bands(n):
                 segments, spare = self.segments(band)
                 place = (own >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
                 starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-                label = place[starts] + np.uint64((band + 2) << 40)
+                label = place[starts] + np.uint64(band << 40)
                 out.append(mix(np.add.reduceat(mix(own), starts) ^ mix(label)))
                 if segments - len(starts) > spare:
                     empty = np.setdiff1d(np.arange(segments), place[starts].astype(np.int64)).astype(np.uint64)
-                    out.append(mix(mix(empty + np.uint64((band + 2) << 40))))
+                    out.append(mix(mix(empty + np.uint64(band << 40))))
         return np.unique(np.concatenate(out)).view(np.int64)
 
 
@@ -123,27 +131,26 @@ def sketch(own: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs of classes (a, b) whose sets link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["elements"], batch["others"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for whole in batches:
+            for batch in steps([whole]):
+                keep = []
+                for x, y in zip(text_sets(batch["text"], n), text_sets(batch["other"], n)):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = (pairs.join(sets.withColumnRenamed("class", "a"), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("elements").alias("others")), "b"))
-    return both.select("a", "b", "elements", "others").mapInArrow(run, "a long, b long")
+    both = (pairs.join(texts.select(F.col("class").alias("a"), "text"), "a")
+            .join(texts.select(F.col("class").alias("b"), F.col("text").alias("other")), "b"))
+    return both.select("a", "b", "text", "other").mapInArrow(run, "a long, b long")
 
 
 def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Each document's near-duplicate component: doc_id, n_shingles, component_id (the smallest doc_id that
     links reach, its own included), class (equal for equal sets, null for an empty set)."""
-    shared_dir(docs.sparkSession)
     rows = keyed(docs)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +162,13 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 pa.array([class_of(s) if len(s) else None for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
                 pa.array([keys.of(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))], ["doc_id", "row", "n", "class", "sketch", "keys"])
 
-    measured = rows.mapInArrow(measure, "doc_id long, row long, n long, class long, sketch array<long>, keys array<long>").checkpoint()
-    entries = measured.select("class", F.explode("keys").alias("key"))
-    # Equal copies merge before the shuffle; a key that one class alone has finds nothing.
+    measured = rows.mapInArrow(measure, "doc_id long, row long, n long, class long, sketch array<long>, keys array<long>")
+    measured = stored(measured, "sets")
+    # Both uses of the entries read one shuffle. A key that one class alone has finds nothing.
+    entries = measured.select("class", F.explode("keys").alias("key")).repartition("key")
     shared = (entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
               .where("low != high").select("key"))
-    lists = entries.join(shared, "key").distinct().checkpoint()
+    lists = stored(entries.join(shared, "key").distinct(), "lists")
 
     degree = lists.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     central = lists.join(degree, "key").groupBy("class").agg(F.sum("n").alias("weight"))
@@ -169,15 +177,8 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
              .select(F.col("class").alias("a"), "b"))
 
     chosen = (measured.join(central, "class", "left_semi").groupBy("class").agg(F.min("row").alias("row")))
-    needed = rows.select("row", "text").join(chosen, "row")
-
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
-            sets = [own.tobytes() for own in text_sets(batch["text"], n)]
-            yield pa.RecordBatch.from_arrays([batch["class"], pa.array(sets, pa.binary())], ["class", "elements"])
-
-    sets = needed.mapInArrow(elements, "class long, elements binary").dropDuplicates(["class"]).checkpoint()
-    links = _verified(stars, sets, percent).checkpoint()
+    texts = stored(rows.select("row", "text").join(chosen, "row").dropDuplicates(["class"]).select("class", "text"), "texts")
+    links = stored(_verified(stars, texts, n, percent), "links")
     grouped = connected_components(links).withColumnsRenamed({"node": "class"})
 
     facts = measured.groupBy("class").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
@@ -190,7 +191,7 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     near = ((F.col("a.key") == F.col("b.key")) & (F.col("a.class") < F.col("b.class")) & (F.col("a.component") != F.col("b.component"))
             & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & ((100 + percent) * differing <= (100 - percent) * sizes))
     pairs = a.join(b, near).select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-    more = _verified(pairs, sets, percent)
+    more = _verified(pairs, texts, n, percent)
 
     whole = connected_components(links.union(more)).withColumnsRenamed({"node": "class"})
     joined = (measured.select("class", "doc_id", "n").join(whole, "class", "left")
