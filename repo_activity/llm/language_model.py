@@ -28,7 +28,7 @@ from repo_activity.llm.words import mix, steps, word_hashes
 from repo_activity.session import shared_dir
 
 #: Bytes of text in a block, besides a longer single text.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 START, END = np.uint64(1), np.uint64(2)
 WORDS, PAIRS = 1, 2
 #: Estimates are put into this many bins for each halving when the weights are learned.
@@ -103,7 +103,7 @@ class Block:
 
     def counts(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each predicted token: how often its pair, the word before it and the token itself occur."""
-        total = {kind: np.concatenate([_from_planes(a["totals"], np.int64) for a in sorted(answers, key=lambda a: a["part"]) if a["kind"] == kind])
+        total = {kind: np.concatenate([_from_planes(pa.decompress(a["totals"], a["size"], "zstd", asbytes=True), np.int64) for a in sorted(answers, key=lambda a: a["part"]) if a["kind"] == kind])
                  for kind in (WORDS, PAIRS)}
         words = total[WORDS][self.word]
         return total[PAIRS][self.pair], words[self.at - 1], words[self.at]
@@ -131,11 +131,11 @@ def count_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
         total = np.bincount(place, counts).astype(np.int64)
         totals = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
         first = [1] + [0] * (len(keys) - 1)
-        return pa.table({"block": rows["block"], "kind": rows["kind"], "part": rows["part"], "totals": [_planes(t) for t in totals],
+        return pa.table({"block": rows["block"], "kind": rows["kind"], "part": rows["part"], "totals": [pa.compress(_planes(t), "zstd", asbytes=True) for t in totals], "size": [8 * len(t) for t in totals],
                          "distinct": [f * int((total > 0).sum()) for f in first], "tokens": [f * int(total.sum()) for f in first]})
 
     asked = blocks.mapInArrow(ask, "kind int, part int, block long, keys binary, counts binary")
-    return asked.groupBy("kind", "part").applyInArrow(answer, "block long, kind int, part int, totals binary, distinct long, tokens long")
+    return asked.groupBy("kind", "part").applyInArrow(answer, "block long, kind int, part int, totals binary, size long, distinct long, tokens long")
 
 
 def bucket(count: np.ndarray) -> np.ndarray:
@@ -173,14 +173,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     (words alone with add-one smoothing) and score, both decimal logarithms.
     """
     shared_dir(docs.sparkSession)
-    blocks = pack_blocks(docs).checkpoint()
+    # The checkpoint keeps the dealing by block, so that answers come to the blocks and blocks stay.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = pack_blocks(docs).repartition(spread, "block").checkpoint()
     parts = max(8, blocks.count())
     answers = count_ngrams(blocks, parts).checkpoint()
     known = answers.where(F.col("kind") == WORDS).agg(F.sum("distinct"), F.sum("tokens")).first()
     texts = docs.where(~F.col("held_out")).count()  # as many START tokens, which are never predicted
     types, tokens = (known[0] or 0) - (texts > 0), (known[1] or 0) - texts
     share = 1 / (types + 1)
-    answered = blocks.join(answers.groupBy("block").agg(F.collect_list(F.struct("kind", "part", "totals")).alias("answers")), "block")
+    answered = blocks.join(answers.groupBy("block").agg(F.collect_list(F.struct("kind", "part", "totals", "size")).alias("answers")), "block")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Training tokens by bucket and by the estimates that all other tokens give."""
