@@ -37,14 +37,15 @@ BINS = 2
 LOWEST = 50
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Integers with their first bytes together, then their second bytes; this compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Integers, compressed with their first bytes together, then their second bytes."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
+def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ class Block:
 
     def counts(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each predicted token: how often its pair, the word before it and the token itself occur."""
-        total = {kind: np.concatenate([_from_planes(pa.decompress(a["totals"], a["size"], "zstd", asbytes=True), np.int64) for a in sorted(answers, key=lambda a: a["part"]) if a["kind"] == kind])
+        total = {kind: np.concatenate([_unpacked(a["totals"], a["n"], np.int64) for a in sorted(answers, key=lambda a: a["part"]) if a["kind"] == kind])
                  for kind in (WORDS, PAIRS)}
         words = total[WORDS][self.word]
         return total[PAIRS][self.pair], words[self.at - 1], words[self.at]
@@ -122,20 +123,21 @@ def count_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
                         if len(k):
                             yield pa.RecordBatch.from_pydict({
                                 "kind": pa.array([kind], pa.int32()), "part": pa.array([part], pa.int32()), "block": [number],
-                                "keys": [_planes(np.diff(k, prepend=np.uint64(0)))], "counts": [_planes(c.astype(np.uint32))]})
+                                "n": [len(k)],
+                                "keys": [_packed(np.diff(k, prepend=np.uint64(0)))], "counts": [_packed(c.astype(np.uint32))]})
 
     def answer(rows: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in rows["keys"]]
-        counts = np.concatenate([_from_planes(c.as_py(), np.uint32) for c in rows["counts"]])
+        keys = [np.cumsum(_unpacked(k.as_py(), n.as_py(), np.uint64), dtype=np.uint64) for k, n in zip(rows["keys"], rows["n"])]
+        counts = np.concatenate([_unpacked(c.as_py(), n.as_py(), np.uint32) for c, n in zip(rows["counts"], rows["n"])])
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(place, counts).astype(np.int64)
         totals = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
         first = [1] + [0] * (len(keys) - 1)
-        return pa.table({"block": rows["block"], "kind": rows["kind"], "part": rows["part"], "totals": [pa.compress(_planes(t), "zstd", asbytes=True) for t in totals], "size": [8 * len(t) for t in totals],
+        return pa.table({"block": rows["block"], "kind": rows["kind"], "part": rows["part"], "n": rows["n"], "totals": [_packed(t) for t in totals],
                          "distinct": [f * int((total > 0).sum()) for f in first], "tokens": [f * int(total.sum()) for f in first]})
 
-    asked = blocks.mapInArrow(ask, "kind int, part int, block long, keys binary, counts binary")
-    return asked.groupBy("kind", "part").applyInArrow(answer, "block long, kind int, part int, totals binary, size long, distinct long, tokens long")
+    asked = blocks.mapInArrow(ask, "kind int, part int, block long, n long, keys binary, counts binary")
+    return asked.groupBy("kind", "part").applyInArrow(answer, "block long, kind int, part int, n long, totals binary, distinct long, tokens long")
 
 
 def bucket(count: np.ndarray) -> np.ndarray:
@@ -173,16 +175,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     (words alone with add-one smoothing) and score, both decimal logarithms.
     """
     shared_dir(docs.sparkSession)
-    # The checkpoint keeps the dealing by block, so that answers come to the blocks and blocks stay.
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = pack_blocks(docs).repartition(spread, "block").checkpoint()
+    blocks = pack_blocks(docs).checkpoint()
     parts = max(8, blocks.count())
     answers = count_ngrams(blocks, parts).checkpoint()
     known = answers.where(F.col("kind") == WORDS).agg(F.sum("distinct"), F.sum("tokens")).first()
     texts = docs.where(~F.col("held_out")).count()  # as many START tokens, which are never predicted
     types, tokens = (known[0] or 0) - (texts > 0), (known[1] or 0) - texts
     share = 1 / (types + 1)
-    answered = blocks.join(answers.groupBy("block").agg(F.collect_list(F.struct("kind", "part", "totals", "size")).alias("answers")), "block")
+    answered = blocks.join(answers.groupBy("block").agg(F.collect_list(F.struct("kind", "part", "totals", "n")).alias("answers")), "block")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Training tokens by bucket and by the estimates that all other tokens give."""
