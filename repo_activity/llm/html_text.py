@@ -179,8 +179,8 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """The main text of every page: all columns but html, with ``text``."""
-    named = pages.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit("")))
+    """The main text of every page: page_id, url, text."""
+    named = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit("")).alias("host"))
     paths = host_paths(named)
 
     @F.pandas_udf("string")

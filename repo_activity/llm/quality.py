@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repo_activity.llm.rows import row_key
 from repo_activity.session import shared_dir
 
 SEPARATORS = "[\\x20\\x09-\\x0D]+"
@@ -90,11 +91,12 @@ def fences(measured: DataFrame, width: float = 3.0, least_docs: int = 100) -> Da
 
 
 def judge(docs: DataFrame, width: float = 3.0, least_docs: int = 100, least_words: int = 10, most_repeated: int = 20) -> DataFrame:
-    """Every document but for its text, with its measures, ``base_failed`` (under ``least_words`` words, or more than
+    """doc_id, row, lang and source of every document, with its measures, ``base_failed`` (under ``least_words`` words, or more than
     ``most_repeated`` percent of them in repeated runs) and ``kept``."""
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     shared_dir(docs.sparkSession)
-    measured = measures(docs).withColumn("base_failed", failed).checkpoint()  # both uses below read the small rows
+    rows = docs.select("doc_id", row_key().alias("row"), "lang", "source", "text")
+    measured = measures(rows).withColumn("base_failed", failed).checkpoint()  # both uses below read the small rows
     limits = fences(measured, width, least_docs).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     beyond = sum(((F.col(m) > F.col(f"fence_{m}")).cast("int") + (F.col(m) > 2 * F.col(f"fence_{m}")).cast("int") for m in MEASURES), F.lit(0))
