@@ -18,8 +18,7 @@ COLUMNS = "doc_id", "text", "lang", "source", "n_chars"
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    judged = quality.judge(docs.withColumn("row", row_key()))
-    rejected = judged.where(~F.col("kept")).select("row").distinct()
+    rejected = quality.judge(docs).where(~F.col("kept")).select("row").distinct()
     return docs.withColumn("row", row_key()).join(rejected, "row", "left_anti").select(*COLUMNS)
 
 
