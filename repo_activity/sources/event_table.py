@@ -30,18 +30,21 @@ def _writer_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-    return p + "/"
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path's full URI as its file system knows it, ending in a slash.
+
+    Relative paths, ``..``, doubled slashes and the spellings of a scheme
+    all come out alike.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = store.makeQualified(hadoop).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}/"
 
 
-def paths_overlap(a: str, b: str) -> bool:
+def paths_overlap(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path is the other or lies inside it."""
-    na, nb = _norm(a), _norm(b)
+    na, nb = _qualified(spark, a), _qualified(spark, b)
     return na.startswith(nb) or nb.startswith(na)
 
 
@@ -118,7 +121,7 @@ def export_snapshot(spark: SparkSession, table_path: str, dest: str) -> DataFram
     rejected before anything is written, because overwriting it would
     delete the input mid-read.
     """
-    if paths_overlap(table_path, dest):
+    if paths_overlap(spark, table_path, dest):
         raise ValueError(f"export destination {dest!r} overlaps the table at {table_path!r}")
     _writer_settings(spark)
     read_event_table(spark, table_path).select(EVENT_COLUMNS).write.mode("overwrite").parquet(dest)

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from repo_activity.sources.schema import EVENT_FIELDS, SCHEMAS
 
-# A source list longer than this is joined instead of inlined as a literal
-# IN list, so the plan stays small whatever the list length.
-MAX_INLINE_SOURCES = 10_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named table inside a folder of tables."""
@@ -48,11 +44,7 @@ def scan_feed_pages(
     if isinstance(repos, DataFrame):
         names = repos.select("source_repo").where(F.col("source_repo").isNotNull())
         return pages.join(names.distinct(), "source_repo", "left_semi").select(pages.columns)
-    repos = list(repos)
-    if len(repos) > MAX_INLINE_SOURCES:
-        names = spark.createDataFrame([(r,) for r in repos], "source_repo string")
-        return pages.join(names.distinct(), "source_repo", "left_semi").select(pages.columns)
-    return pages.where(F.col("source_repo").isin(repos))
+    return pages.where(F.col("source_repo").isin(list(repos)))
 
 
 def listed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,3 +113,11 @@ def test_feed_pages_scan_json_landing_equals_parquet(spark, scratch):
     landed = scan_feed_pages(spark, f"{scratch}/landed_json", file_format="json")
     assert landed.schema == parquet.schema
     assert Counter(map(tuple, landed.collect())) == Counter(map(tuple, parquet.collect()))
+
+
+def test_export_knows_its_table_in_every_spelling(spark, scratch):
+    table = f"{scratch}/events"
+    for other in (table.replace("/events", "//events"), f"{scratch}/x/../events", f"file://{table}", f"file:{table}/",
+                  f"{table}/inside", scratch):
+        assert event_table.paths_overlap(spark, table, other), other
+    assert not event_table.paths_overlap(spark, table, f"{scratch}/events2")
