@@ -58,7 +58,7 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
 
         def close() -> pa.RecordBatch:
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
                 out.write_table(pa.Table.from_batches(held).combine_chunks())
             return pa.RecordBatch.from_pydict({"block": [number], "docs": [sink.getvalue().to_pybytes()]})
 
