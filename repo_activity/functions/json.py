@@ -40,35 +40,38 @@ def is_single_json_value(text) -> Column:
     """True when ``text`` holds exactly one JSON value (white space around it).
 
     The parser stops after the first value and ignores what follows, so the
-    text is parsed wrapped in brackets: ``[`` text ``]`` must be a valid
-    array of exactly one element, which fails for a second value, trailing
-    text or a trailing comma.
+    text is parsed as the first element of an array whose second element is
+    the text's own hash.  The hash turns up there only if the text is one
+    whole value: a second value takes its place, a bracket that closes the
+    array early leaves it out, and a trailing comma or text breaks the array.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    # Element 0 present and element 1 absent; path lookups, no array copy.
-    one = (F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-           & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
-    return F.coalesce(one, F.lit(False))
+    text = _col(text)
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "long") == mark, F.lit(False))
 
 
-def json_kind(text) -> Column:
-    """Kind of the JSON value in ``text``: array, object, string, number,
-    boolean or null; NULL when the text is NULL or not strict JSON."""
-    text = _col(text)
-    body = F.btrim(text, F.lit(JSON_SPACE))
-    first = F.substring(body, 1, 1)
-    last = F.substring(body, -1, 1)
+def kind_of_trimmed(trimmed: Column, valid: Column) -> Column:
+    """Kind of the JSON value in a text without outer white space, known to be ``valid`` or not."""
+    first = F.substring(trimmed, 1, 1)
+    last = F.substring(trimmed, -1, 1)
     return (
-        F.when(~is_single_json_value(text), F.lit(None).cast("string"))
+        F.when(~valid, F.lit(None).cast("string"))
         .when((first == "[") & (last == "]"), F.lit("array"))
         .when((first == "{") & (last == "}"), F.lit("object"))
         .when((first == '"') & (last == '"'), F.lit("string"))
-        .when(body.isin("true", "false"), F.lit("boolean"))
-        .when(body == "null", F.lit("null"))
-        .when(body.rlike(_NUMBER), F.lit("number"))
+        .when(trimmed.isin("true", "false"), F.lit("boolean"))
+        .when(trimmed == "null", F.lit("null"))
+        .when(trimmed.rlike(_NUMBER), F.lit("number"))
     )
 
 
+def json_kind(text) -> Column:
+    """Kind of the JSON value in ``text``: array, object, string, number,
+    boolean or null; NULL when the text is NULL or not strict JSON."""
+    return kind_of_trimmed(F.btrim(_col(text), F.lit(JSON_SPACE)), is_single_json_value(text))
+
+
 def json_elements(text) -> Column:
     """The elements of a JSON array text as ``array<variant>``; NULL for any
     other text (never an error, whatever the body holds)."""

@@ -3,7 +3,7 @@ on every dashboard refresh."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,8 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 DEFAULT_SAMPLE_FRACTION = 0.01
 DEFAULT_SAMPLE_SEED = 20260901
+# Slots that sampled rows are dealt to; a type's sample is exact to one slot.
+SAMPLE_SLOTS = 1 << 24
 
 
 def approx_distinct_actors(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -49,11 +51,25 @@ def approx_top_repos(events: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Da
 
 def sample_events_by_type(events: DataFrame, fraction: float = DEFAULT_SAMPLE_FRACTION,
                           seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
-    """A reproducible Bernoulli sample, the same fraction in every event type.
+    """A reproducible sample of stored rows, the same fraction in every event type.
 
-    Each row is kept independently with probability ``fraction`` from a
-    seeded per-partition generator, so every stratum (NULL type included)
-    gets a binomial share and no stratum is ever gathered in one task.  The
-    same seed over the same files gives the same sample.
+    Each row gets a slot from the seed and its place in the files, so the
+    choice depends neither on its values nor on how the files are split into
+    tasks.  A type (NULL included) gives its lowest slots, up to its share of
+    rows.  Slots are counted before the shuffle; no type is gathered in one
+    task.  ``events`` must come straight from files.
     """
-    return events.where(F.rand(seed) < F.lit(fraction))
+    # A share is always reached below four times its expected slot, bar those of a few rows.
+    cut = min(SAMPLE_SLOTS, int(4 * fraction * SAMPLE_SLOTS) + 1)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    placed = events.withColumn("_slot", F.pmod(place, F.lit(SAMPLE_SLOTS)))
+    counts = (placed.groupBy("type", F.least("_slot", F.lit(cut)).alias("_slot"))
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    of_type = Window.partitionBy("type")
+    share = (counts.withColumn("_all", F.sum("_rows").over(of_type))
+             .withColumn("_upto", F.sum("_rows").over(of_type.orderBy("_slot")))
+             .where((F.col("_slot") < cut) & (F.col("_upto") <= fraction * F.col("_all") + 0.5))
+             .groupBy(F.col("type").alias("_type")).agg(F.max("_slot").alias("_last")))
+    return (placed.where(F.col("_slot") < cut)
+            .join(share, F.col("type").eqNullSafe(F.col("_type")) & (F.col("_slot") <= F.col("_last")))
+            .select(*events.columns))

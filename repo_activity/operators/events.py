@@ -36,12 +36,6 @@ def _member(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")
 
 
-def _bad_object_member(v: Column, key: str) -> Column:
-    """The key is present but holds a JSON null or a non-object."""
-    member = _member(v, key)
-    return member.isNotNull() & ~is_json_object(member)
-
-
 def created_at_text(v) -> Column:
     """The event's created_at when it is a JSON string, else NULL."""
     v = F.col(v) if isinstance(v, str) else v
@@ -49,25 +43,30 @@ def created_at_text(v) -> Column:
     return F.when(is_json_string(member), F.variant_get(member, "$", "string"))
 
 
+def _reason(v: Column, repo: Column, name: Column, actor: Column, payload: Column, created: Column,
+            created_at: Column) -> Column:
+    """The first rule that an event with these members breaks, or NULL."""
+    def bad_object(member):
+        return member.isNotNull() & ~is_json_object(member)
+
+    return (
+        F.when(~is_json_object(v), F.lit(NOT_OBJECT))
+        .when(bad_object(repo), F.lit(BAD_REPO))
+        .when(name.isNotNull() & ~is_json_string(name), F.lit(BAD_REPO_NAME))
+        .when(bad_object(actor), F.lit(BAD_ACTOR))
+        .when(bad_object(payload), F.lit(BAD_PAYLOAD))
+        .when(created.isNotNull() & ~F.is_variant_null(created) & created_at.isNull(), F.lit(BAD_CREATED_AT))
+    )
+
+
 def malformed_reason(v="event") -> Column:
     """Why a raw event would fail its batch, or NULL for a well-formed event.
 
     Absent keys never fail and a null in any other leaf is valid.
     """
     v = F.col(v) if isinstance(v, str) else v
-    repo = _member(v, "repo")
-    name = F.variant_get(v, "$.repo.name", "variant")
-    created = _member(v, "created_at")
-    bad_time = (created.isNotNull() & ~F.is_variant_null(created)
-                & parse_iso_instant(created_at_text(v)).isNull())
-    return (
-        F.when(~is_json_object(v), F.lit(NOT_OBJECT))
-        .when(repo.isNotNull() & ~is_json_object(repo), F.lit(BAD_REPO))
-        .when(name.isNotNull() & ~is_json_string(name), F.lit(BAD_REPO_NAME))
-        .when(_bad_object_member(v, "actor"), F.lit(BAD_ACTOR))
-        .when(_bad_object_member(v, "payload"), F.lit(BAD_PAYLOAD))
-        .when(bad_time, F.lit(BAD_CREATED_AT))
-    )
+    return _reason(v, _member(v, "repo"), F.variant_get(v, "$.repo.name", "variant"), _member(v, "actor"),
+                   _member(v, "payload"), _member(v, "created_at"), parse_iso_instant(created_at_text(v)))
 
 
 _MEMBERS = ["_repo", "_name", "_actor", "_payload", "_created", "_created_text", "_created_at"]
@@ -92,19 +91,7 @@ def check_events(events: DataFrame) -> DataFrame:
         "_created_text", F.when(is_json_string("_created"), F.variant_get("_created", "$", "string")))
     staged = staged.withColumn("_created_at", parse_iso_instant("_created_text"))
 
-    def bad_object(c):
-        return F.col(c).isNotNull() & ~is_json_object(c)
-
-    bad_time = (F.col("_created").isNotNull() & ~F.is_variant_null("_created")
-                & F.col("_created_at").isNull())
-    reason = (
-        F.when(~is_json_object(v), F.lit(NOT_OBJECT))
-        .when(bad_object("_repo"), F.lit(BAD_REPO))
-        .when(F.col("_name").isNotNull() & ~is_json_string("_name"), F.lit(BAD_REPO_NAME))
-        .when(bad_object("_actor"), F.lit(BAD_ACTOR))
-        .when(bad_object("_payload"), F.lit(BAD_PAYLOAD))
-        .when(bad_time, F.lit(BAD_CREATED_AT))
-    )
+    reason = _reason(v, *(F.col(c) for c in ("_repo", "_name", "_actor", "_payload", "_created", "_created_at")))
     return staged.withColumn("reason", reason).drop(*[c for c in _MEMBERS if c != "_created_at"])
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repo_activity.functions.json import JSON_SPACE, is_single_json_value, json_elements, json_kind
+from repo_activity.functions.json import JSON_SPACE, is_single_json_value, json_elements, kind_of_trimmed
 
 # Page outcomes, in the order a response is checked.
 NETWORK_ERROR = "network_error"
@@ -41,20 +41,6 @@ def cap_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame
     return pages.where(F.col("page").between(1, max_pages))
 
 
-def _kind_of_trimmed(trimmed: Column, valid: Column) -> Column:
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    return (
-        F.when(~valid, F.lit(None).cast("string"))
-        .when((first == "[") & (last == "]"), F.lit("array"))
-        .when((first == "{") & (last == "}"), F.lit("object"))
-        .when((first == '"') & (last == '"'), F.lit("string"))
-        .when(trimmed.isin("true", "false"), F.lit("boolean"))
-        .when(trimmed == "null", F.lit("null"))
-        .when(trimmed.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.lit("number"))
-    )
-
-
 def _outcome(status: Column, reset: Column, poll: Column, trimmed: Column, kind: Column) -> Column:
     falsy = (
         ((kind == "array") & (F.json_array_length(trimmed) == 0))
@@ -77,21 +63,8 @@ def _outcome(status: Column, reset: Column, poll: Column, trimmed: Column, kind:
     )
 
 
-def page_outcome(status="status", rate_limit_reset="rate_limit_reset",
-                 poll_interval="poll_interval", body="body") -> Column:
-    """The outcome of one response, which decides whether its page is kept and
-    whether paging goes on, stops or restarts, as a single expression.
-
-    ``classify_pages`` computes the same outcome with the trimmed body and
-    its JSON kind as columns of their own, so they are evaluated once per page.
-    """
-    status, reset, poll, body = (F.col(c) if isinstance(c, str) else c
-                                 for c in (status, rate_limit_reset, poll_interval, body))
-    return _outcome(status, reset, poll, F.btrim(body, F.lit(JSON_SPACE)), json_kind(body))
-
-
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add ``outcome`` to every landed response.
+    """Add ``outcome`` to every landed response, and ``n_elements``, the length of a body's array.
 
     The trimmed body and its JSON kind are computed once, as columns of
     their own; the optimizer keeps them apart because the outcome refers to
@@ -99,10 +72,12 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     """
     staged = (pages.withColumn("_trimmed", F.btrim("body", F.lit(JSON_SPACE)))
               .withColumn("_valid", is_single_json_value("body")))
-    staged = staged.withColumn("_kind", _kind_of_trimmed(F.col("_trimmed"), F.col("_valid")))
+    staged = staged.withColumn("_kind", kind_of_trimmed(F.col("_trimmed"), F.col("_valid")))
     outcome = _outcome(F.col("status"), F.col("rate_limit_reset"), F.col("poll_interval"),
                        F.col("_trimmed"), F.col("_kind"))
-    return staged.withColumn("outcome", outcome).drop("_trimmed", "_valid", "_kind")
+    n_elements = F.when(F.col("_kind") == "array", F.json_array_length("_trimmed").cast("long"))
+    return (staged.withColumn("outcome", outcome).withColumn("n_elements", n_elements)
+            .drop("_trimmed", "_valid", "_kind"))
 
 
 def latest_attempt(pages: DataFrame) -> DataFrame:
@@ -151,10 +126,18 @@ def mark_accepted(classified: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) ->
         .otherwise(stop_page - 1)
     )
     kept = cand & (F.col("_copy") == 1) & (F.col("page") <= limit)
-    n_events = F.when(kept, F.json_array_length(F.btrim("body", F.lit(" \t\n\r"))).cast("long"))
     return (df.withColumn("kept", F.coalesce(kept, F.lit(False)))
-            .withColumn("n_events", n_events)
-            .drop("_candidate", "_copy", "_pos", "_gap", "_stop"))
+            .withColumn("n_events", F.when(kept, F.col("n_elements")))
+            .drop("n_elements", "_candidate", "_copy", "_pos", "_gap", "_stop"))
+
+
+def mark_page_counts(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Every landed page as ``mark_accepted`` marks it, without its body.
+
+    Bodies are parsed where they are read, so only small rows are shuffled
+    and sorted for the reports that need no more than counts.
+    """
+    return mark_accepted(classify_pages(pages).drop("body").repartition("run_id"), max_pages)
 
 
 def accepted_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:

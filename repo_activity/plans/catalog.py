@@ -286,7 +286,7 @@ def latest_attempt(spark, tables_dir):
 
 def accepted_pages(spark, tables_dir):
     """The pages the poller would have gathered, with their event counts."""
-    return feed.accepted_pages(_pages(spark, tables_dir)).select(
+    return _marked(spark, tables_dir).where("kept").select(
         "run_id", "source_rank", "source_repo", "attempt", "page", "n_events")
 
 
@@ -302,7 +302,7 @@ def page_outcome_counts(spark, tables_dir):
 
 
 def _marked(spark, tables_dir):
-    return feed.mark_accepted(feed.classify_pages(_pages(spark, tables_dir).repartition("run_id")))
+    return feed.mark_page_counts(_pages(spark, tables_dir))
 
 
 def source_event_counts(spark, tables_dir):

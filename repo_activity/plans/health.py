@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repo_activity.operators.budget import DEFAULT_BUDGET, record_budget, source_stats
-from repo_activity.operators.feed import DEFAULT_MAX_PAGES, classify_pages, mark_accepted
+from repo_activity.operators.feed import DEFAULT_MAX_PAGES, mark_page_counts
 
 HEALTH_COLUMNS = [
     "run_id", "started_at", "finished_at", "sources_polled", "pages_landed", "pages_kept",
@@ -33,6 +33,5 @@ def run_health_report(pages: DataFrame, runs: DataFrame, max_pages: int = DEFAUL
                       budget: int | None = DEFAULT_BUDGET) -> DataFrame:
     """Per run with landed pages: pages landed and kept, failures, restarts,
     events fetched and admitted, and the run's start and finish times."""
-    marked = mark_accepted(classify_pages(pages.repartition("run_id")), max_pages)
-    assessed = record_budget(source_stats(marked), budget)
+    assessed = record_budget(source_stats(mark_page_counts(pages, max_pages)), budget)
     return run_health_from_stats(assessed, runs)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from repo_activity.operators.budget import DEFAULT_BUDGET, SOURCE_ROW
 from repo_activity.functions.json import json_elements
-from repo_activity.operators.events import flatten_events, malformed_events, malformed_reason
+from repo_activity.operators.events import check_events, flatten_events, malformed_reason
 from repo_activity.operators.feed import (
     DEFAULT_MAX_PAGES,
     classify_pages,
@@ -38,7 +38,7 @@ class IngestFrames:
     """The lazily planned outputs of one ingest."""
 
     rows: DataFrame        # stored-table rows, one per admitted event copy
-    quarantine: DataFrame  # the stopping batches' malformed events, with reason
+    quarantine: DataFrame  # every raw event of the stopping batches; reason NULL if well-formed
     report: DataFrame      # per run and source: fetched, admitted and stored counts
 
 
@@ -49,30 +49,29 @@ def assess_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
     Pages are hash-partitioned by ``run_id`` once; a run's pages are bounded
     by its source list and its attempts.  Every later step is a window
     whose partition keys contain ``run_id``, so it runs on that one
-    partitioning: the page walk per source, the source's event count and
-    malformed flag, the events of lower-ranked sources (a range frame over
-    ``source_rank``), admission, and the run's first malformed admitted
-    source.  Adds ``kept``, ``n_events``, ``has_malformed``, ``event_count``,
+    partitioning: the page walk per source, the source's event count, the
+    events of lower-ranked sources (a range frame over ``source_rank``),
+    admission, and the run's first admitted source with a malformed event.
+    Only admitted pages are validated.  Adds ``kept``, ``n_events``, ``has_malformed``, ``event_count``,
     ``total_before``, ``admitted``, ``stored`` and ``stops_run``.
     """
     if budget is not None and budget < 1:
         raise ValueError("budget must be at least 1, or None for no budget")
     marked = mark_accepted(classify_pages(pages.repartition("run_id")), max_pages)
     elements = json_elements("body")
-    page_bad = F.when(F.col("kept"), F.exists(elements, lambda e: malformed_reason(e).isNotNull()))
+    page_bad = F.when(F.col("kept") & F.col("admitted"), F.exists(elements, lambda e: malformed_reason(e).isNotNull()))
     source = Window.partitionBy("run_id", "source_repo")
     lower = (Window.partitionBy("run_id").orderBy("source_rank")
              .rangeBetween(Window.unboundedPreceding, -1))
     run = Window.partitionBy("run_id")
     kept_events = F.when(F.col("kept"), F.col("n_events")).otherwise(F.lit(0))
     assessed = (marked
-              .withColumn("has_malformed", F.coalesce(page_bad, F.lit(False)))
               .withColumn("event_count", F.sum(kept_events).over(source).cast("long"))
-              .withColumn("source_bad", F.max("has_malformed").over(source))
               .withColumn("total_before", F.coalesce(F.sum(kept_events).over(lower), F.lit(0)).cast("long")))
     admitted = F.lit(True) if budget is None else F.col("total_before") < F.lit(budget)
-    assessed = assessed.withColumn("admitted", admitted)
-    first_bad = F.min(F.when(F.col("admitted") & F.col("source_bad"), F.col("source_rank"))).over(run)
+    assessed = (assessed.withColumn("admitted", admitted)
+                .withColumn("has_malformed", F.coalesce(page_bad, F.lit(False))))
+    first_bad = F.min(F.when(F.col("has_malformed"), F.col("source_rank"))).over(run)
     return (assessed.withColumn("_first_bad", first_bad)
             .withColumn("stored", F.col("admitted") & (F.col("_first_bad").isNull()
                                                       | (F.col("source_rank") < F.col("_first_bad"))))
@@ -93,7 +92,7 @@ def ingest_frames(pages: DataFrame, runs: DataFrame, max_pages: int = DEFAULT_MA
 def _frames(assessed: DataFrame, runs: DataFrame) -> IngestFrames:
     kept = assessed.where("kept")
     rows = flatten_events(explode_pages(kept.where("stored")), runs)
-    quarantine = malformed_events(explode_pages(kept.where("stops_run"))).select(
+    quarantine = check_events(explode_pages(kept.where("stops_run"))).select(
         "run_id", "source_rank", "source_repo", "page", "position", "reason", "event_json")
     report = assessed.groupBy(*SOURCE_ROW).agg(
         F.first("event_count").alias("fetched"),
@@ -103,6 +102,25 @@ def _frames(assessed: DataFrame, runs: DataFrame) -> IngestFrames:
     return IngestFrames(rows=rows, quarantine=quarantine, report=report)
 
 
+def store_runs(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_path: str,
+               quarantine_path: str | None = None, report_path: str | None = None,
+               max_pages: int = DEFAULT_MAX_PAGES, budget: int | None = DEFAULT_BUDGET) -> None:
+    """Ingest every run in ``pages``; what each of them had in the table, the
+    quarantine and the report before is replaced, also by nothing."""
+    assessed = assess_pages(pages, max_pages, budget).persist()
+    frames = _frames(assessed, runs)
+    outcome = assessed.groupBy("run_id").agg(
+        F.max(F.coalesce(F.col("stored") & (F.col("event_count") > 0), F.lit(False))).alias("stores"),
+        F.max("stops_run").alias("stops"))
+    event_table.create_event_table(spark, table_path)
+    event_table.write_runs(spark, table_path, frames.rows, outcome.where("NOT stores"))
+    if quarantine_path:
+        event_table.replace_runs(spark, quarantine_path, frames.quarantine, outcome.where("NOT stops"))
+    if report_path:
+        event_table.replace_runs(spark, report_path, frames.report)
+    assessed.unpersist()
+
+
 def ingest_run(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_path: str,
                snapshot_path: str | None = None, quarantine_path: str | None = None,
                report_path: str | None = None, max_pages: int = DEFAULT_MAX_PAGES,
@@ -114,17 +132,7 @@ def ingest_run(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_pat
     run the same way, and the whole table is then exported as a snapshot.
     Returns the rows stored for the ingested runs, read back from the table.
     """
-    assessed = assess_pages(pages, max_pages, budget).persist()
-    frames = _frames(assessed, runs)
-    event_table.create_event_table(spark, table_path)
-    event_table.write_runs(spark, table_path, frames.rows)
-    if quarantine_path:
-        (frames.quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(quarantine_path))
-    if report_path:
-        (frames.report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(report_path))
-    assessed.unpersist()
+    store_runs(spark, pages, runs, table_path, quarantine_path, report_path, max_pages, budget)
     if snapshot_path:
         event_table.export_snapshot(spark, table_path, snapshot_path)
     ingested = pages.select("run_id").distinct()
@@ -141,7 +149,5 @@ def replay_run(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_pat
     result is the whole table afterwards.
     """
     one = pages.where(F.col("run_id") == F.lit(run_id))
-    frames = ingest_frames(one, runs.where(F.col("run_id") == F.lit(run_id)), max_pages, budget)
-    event_table.create_event_table(spark, table_path)
-    event_table.write_runs(spark, table_path, frames.rows)
+    store_runs(spark, one, runs.where(F.col("run_id") == F.lit(run_id)), table_path, max_pages=max_pages, budget=budget)
     return event_table.read_event_table(spark, table_path)

@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let JSON objects repeat a key (the last one counts).
 
     Day, hour and minute boundaries in every report are UTC boundaries, and
     the stored timestamps are UTC instants, so the jobs must not follow the
-    host's zone.
+    host's zone.  Repeated keys are valid JSON, which Spark's parser rejects
+    unless told otherwise.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repo_activity.sources.schema import (
     EVENT_COLUMNS,
@@ -53,6 +54,13 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPO_EVENTS).parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a job wrote at ``path``: no rows when it had nothing to write."""
+    if not event_table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def event_table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table (possibly empty) has been created at ``path``."""
     try:
@@ -99,19 +107,33 @@ def append_events(spark: SparkSession, path: str, batch: DataFrame,
     (conform_batch(batch, run_id).write.mode("append").partitionBy("run_id").parquet(path))
 
 
-def write_runs(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Store rows of whole runs, replacing those runs' partitions.
+def replace_runs(spark: SparkSession, path: str, rows: DataFrame, without_rows: DataFrame | None = None) -> None:
+    """Write rows of whole runs to a folder partitioned by ``run_id``, replacing those runs' partitions.
 
     Only partitions present in ``rows`` are replaced (dynamic partition
     overwrite); a run written again replaces itself instead of adding to
     itself, and other runs are untouched.  Spark stages the output and swaps
     each partition folder in at commit.  No shuffle is added: each task
-    writes the runs it holds, and ``compact_event_table`` merges small files
-    later.
+    writes the runs it holds.
+
+    A dynamic overwrite leaves alone the partition of a run that has no rows
+    any more.  ``without_rows`` names such runs (``run_id``); partitions they
+    have from an earlier write are overwritten with no rows.
     """
     _writer_settings(spark)
-    (rows.select(STORED_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+    if without_rows is None:
+        return
+    nothing = spark.createDataFrame([], rows.drop("run_id").schema)
+    for run in without_rows.where("run_id IS NOT NULL").select("run_id").distinct().toLocalIterator():
+        partition = f"{path}/run_id={run.run_id}"
+        if event_table_exists(spark, partition):
+            nothing.coalesce(1).write.mode("overwrite").parquet(partition)
+
+
+def write_runs(spark: SparkSession, path: str, rows: DataFrame, without_rows: DataFrame | None = None) -> None:
+    """Store event rows of whole runs with ``replace_runs``; ``compact_event_table`` merges small files later."""
+    replace_runs(spark, path, rows.select(STORED_COLUMNS), without_rows)
 
 
 def export_snapshot(spark: SparkSession, table_path: str, dest: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from repo_activity.operators.events import malformed_events
 from repo_activity.operators.feed import DEFAULT_MAX_PAGES, accepted_pages, explode_pages
 from repo_activity.plans.health import HEALTH_COLUMNS, run_health_report
-from repo_activity.plans.ingest import ingest_frames
+from repo_activity.plans.ingest import store_runs
 from repo_activity.sources import event_table
 from repo_activity.sources.event_table import event_table_exists
 from repo_activity.sources.schema import FEED_PAGES, STORED_COLUMNS
@@ -34,11 +34,10 @@ from repo_activity.streaming.common import overwrite_batch, previous_batch, run_
 
 RunHandler = Callable[[DataFrame], None]
 LANDED = T.StructType(FEED_PAGES.fields + [T.StructField("batch_id", T.LongType())])
-
-
-def _write_per_run(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+MALFORMED = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("source_repo", T.StringType()),
+    T.StructField("page", T.IntegerType()), T.StructField("position", T.IntegerType()),
+    T.StructField("reason", T.StringType()), T.StructField("event_json", T.StringType())])
 
 
 class CompleteRuns:
@@ -120,9 +119,7 @@ def ingest_stream(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_
     quarantine_path = quarantine_path or f"{work_dir}/quarantine"
 
     def handle(run_pages: DataFrame) -> None:
-        frames = ingest_frames(run_pages, runs, max_pages, budget)
-        event_table.write_runs(spark, table_path, frames.rows)
-        _write_per_run(frames.quarantine, quarantine_path)
+        store_runs(spark, run_pages, runs, table_path, quarantine_path, max_pages=max_pages, budget=budget)
 
     run_page_stream(spark, pages, runs, work_dir, handle)
     return event_table.read_event_table(spark, table_path).select(STORED_COLUMNS)
@@ -133,13 +130,12 @@ def stream_malformed_quarantine(spark: SparkSession, pages: DataFrame, runs: Dat
                                 max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Route every malformed raw event of the accepted pages to a quarantine table."""
     def handle(run_pages: DataFrame) -> None:
-        bad = malformed_events(explode_pages(accepted_pages(run_pages, max_pages)))
-        _write_per_run(bad.select("run_id", "source_repo", "page", "position", "reason",
-                                  "event_json"), quarantine_path)
+        bad = malformed_events(explode_pages(accepted_pages(run_pages, max_pages))).select(MALFORMED.names).persist()
+        event_table.replace_runs(spark, quarantine_path, bad, run_pages.join(bad, "run_id", "left_anti"))
+        bad.unpersist()
 
     run_page_stream(spark, pages, runs, work_dir, handle)
-    return spark.read.parquet(quarantine_path).select(
-        "run_id", "source_repo", "page", "position", "reason", "event_json")
+    return event_table.read_written(spark, quarantine_path, MALFORMED).select(MALFORMED.names)
 
 
 def stream_run_health(spark: SparkSession, pages: DataFrame, runs: DataFrame, health_path: str,
@@ -147,7 +143,8 @@ def stream_run_health(spark: SparkSession, pages: DataFrame, runs: DataFrame, he
                       budget: int | None = 300) -> DataFrame:
     """Maintain the per-run health report as runs complete."""
     def handle(run_pages: DataFrame) -> None:
-        _write_per_run(run_health_report(run_pages, runs, max_pages, budget), health_path)
+        event_table.replace_runs(spark, health_path, run_health_report(run_pages, runs, max_pages, budget))
 
     run_page_stream(spark, pages, runs, work_dir, handle)
-    return spark.read.parquet(health_path).select(HEALTH_COLUMNS)
+    schema = run_health_report(spark.createDataFrame([], FEED_PAGES), runs).schema
+    return event_table.read_written(spark, health_path, schema).select(HEALTH_COLUMNS)

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from repo_activity.functions import is_bot, json_kind, org_of, parse_iso_instant
+from repo_activity.session import use_utc
 from tests import feed_model as model
 
 # Event times made up for the test, valid and deliberately malformed.
@@ -42,12 +43,14 @@ def test_iso_instants_match_model(spark):
 
 
 def test_json_kinds(spark):
+    use_utc(spark)
     # JSON texts made up for the test; several are deliberately broken.
     bodies = {
         "[1]": "array", " [ ] ": "array", "[1] x": None, "[1,]": None, "NaN": None, "{}": "object",
         '{"a":1}': "object", '"s"': "string", "0": "number", "-1.5e3": "number", "01": None,
         "true": "boolean", "false": "boolean", "null": "null", "": None, "   ": None,
         "<html></html>": None, '[{"a": [1, 2]}]': "array", '{"a":1} {"b":2}': None,
+        "[1]],[[2]": None, "1,2": None, "1],[2": None, '{"a":1,"a":2}': "object",
     }
     df = spark.createDataFrame([(b,) for b in bodies], "b string")
     got = {r.b: r.k for r in df.select("b", json_kind("b").alias("k")).collect()}

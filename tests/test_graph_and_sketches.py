@@ -135,6 +135,20 @@ def test_sample_is_stratified_and_reproducible(spark, folder):
         assert 0.01 * n - 3 * math.sqrt(0.01 * n) - 1 <= k <= 0.01 * n + 3 * math.sqrt(0.01 * n) + 1
 
 
+def test_sample_ignores_how_files_are_split(spark):
+    def sample():
+        events = catalog._events(spark, data_dir("sf0.1"))
+        return sorted(map(tuple, approximate.sample_events_by_type(events, seed=5).collect()), key=str)
+
+    whole = sample()
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        assert sample() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_clusters_cover_every_repository(spark, events_pd):
     rows = catalog.repo_activity_clusters(spark, data_dir("sf0.01")).collect()
     assert {r.repo for r in rows} == set(events_pd["repo"].dropna().unique())

@@ -69,3 +69,11 @@ def test_dashboard_refresh_scans_once(spark):
     df.write.format("noop").mode("overwrite").save()
     tree = _tree(plan_text(df))
     assert tree.count("Scan parquet") == 0
+
+
+@pytest.mark.parametrize("name", ["accepted_pages", "source_event_counts", "running_total", "record_budget",
+                                  "source_starvation", "run_health_report"])
+def test_counts_shuffle_no_bodies(spark, name):
+    plan = plan_text(getattr(catalog, name)(spark, data_dir("sf0.01")))
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan)
+    assert moved and not any(re.search(r"\b_?(body|trimmed)#", columns) for columns in moved)
