@@ -6,17 +6,14 @@ Spark's checkpointed state store: one small row per id, updated only for
 the ids of the current micro-batch, all in the JVM.
 
 In update mode the aggregation re-emits an id whenever a later copy
-arrives, with its (unchanged) first copy.  Copies arrive in storage order,
-so an id seen before has a first copy no newer than everything stored
-before this micro-batch.  The sink keeps emitted rows whose first copy is
-newer than that; at exactly that storage time (a stored batch split across
-micro-batches, or an id first stored in the previous micro-batch's newest
-stored batch) it keeps the ids that micro-batch did not already emit.
-Progress per micro-batch is one timestamp and the ids emitted at it, which
-are bounded by the size of one stored batch; each micro-batch reads only
-the previous one's.  Rows
-without an id are never grouped (they would all share one key); a second,
-stateless query passes them through.
+arrives, with its first copy so far.  Copies arrive in storage order, so a
+first copy is final once a newer stored batch has begun.  First copies of
+the newest stored batch are held back until then, because the rest of that
+batch, in the next micro-batch, may hold a copy that comes before them.
+Held rows are bounded by the size of one stored batch; each micro-batch
+reads only those of the previous one, and readers see them beside the
+final rows.  Rows without an id are never grouped (they would all share
+one key); a second, stateless query passes them through.
 """
 
 from __future__ import annotations
@@ -25,21 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repo_activity.session import shared_dir
+from repo_activity.sources.event_table import read_written
 from repo_activity.sources.schema import COPY_TIE_COLUMNS, REPO_EVENTS, STORED_COLUMNS
 from repo_activity.streaming.common import overwrite_batch, previous_batch, run_available
 
+# Above every micro-batch's number.
+LAST_BATCH = 1 << 62
 _ORDER = ["inserted_at", "run_id", *COPY_TIE_COLUMNS]
 
 
-def _previous(spark: SparkSession, progress_path: str, batch_id: int):
-    """The previous micro-batch's newest storage time (epoch microseconds) and
-    the ids it emitted at that time, or None."""
-    earlier = previous_batch(spark, progress_path, batch_id)
-    if earlier is None:
-        return None
-    return earlier.select(F.unix_micros(F.max("latest_inserted_at"))).first()[0], earlier
-
-
 def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
                         checkpoint: str) -> None:
     """Write each id's first stored copy once, and every row without an id."""
@@ -48,39 +39,37 @@ def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
     payload = F.struct(*order, *[F.col(c).alias(c) for c in STORED_COLUMNS])
     firsts = (events.where(F.col("id").isNotNull()).groupBy("id")
               .agg(F.min(payload).alias("first"), F.max("inserted_at").alias("latest_inserted_at")))
-    progress_path = f"{checkpoint}/progress"
+    held_path = f"{out_path}/held"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Materialise the emitted rows once (to the shared checkpoint folder);
         # the sink reads them several times.
         batch = batch.select("id", "first", "latest_inserted_at").checkpoint()
-        previous = _previous(spark, progress_path, batch_id)
         first_at = F.col("first.inserted_at")
-        if previous is None:
-            new, carried, newest_before = batch, None, None
+        newest = batch.agg(F.unix_micros(F.max("latest_inserted_at"))).first()[0]
+        previous = previous_batch(spark, held_path, batch_id)
+        firsts_now = batch.select("id", "first")
+        if previous is not None:
+            newest_before = previous.select(F.unix_micros(F.max("latest_inserted_at"))).first()[0]
+            newest = max(t for t in (newest, newest_before) if t is not None)
+            held = previous.where(F.col("id").isNotNull()).select("id", "first")
+            # An id seen before the held rows' stored batch is final and already written.
+            current = (firsts_now.join(held.select("id", F.lit(True).alias("_held")), "id", "left")
+                       .where((first_at >= F.timestamp_micros(F.lit(newest_before))) | F.col("_held")).drop("_held"))
+            firsts_now = current.unionByName(held.join(current, "id", "left_anti"))
+        if newest is None:
+            edge = F.lit(None).cast("timestamp")
+            waits = F.lit(False)
         else:
-            newest_before, progress = previous
-            edge = F.timestamp_micros(F.lit(newest_before))
-            carried = progress.where(F.col("id").isNotNull()).select("id")
-            # An id whose first copy lies in the newest stored batch seen so far
-            # is new unless that stored batch already emitted it.
-            marked = batch.join(carried.withColumn("_emitted", F.lit(True)), "id", "left")
-            new = marked.where((first_at > edge) | ((first_at == edge) & F.col("_emitted").isNull()))
-        overwrite_batch(new.select(*[F.col(f"first.{c}").alias(c) for c in STORED_COLUMNS]),
+            edge = F.timestamp_micros(F.lit(newest))
+            waits = F.coalesce(first_at == edge, F.lit(False))
+        overwrite_batch(firsts_now.where(~waits).select(*[F.col(f"first.{c}").alias(c) for c in STORED_COLUMNS]),
                         f"{out_path}/keyed", batch_id)
-        in_batch = batch.agg(F.unix_micros(F.max("latest_inserted_at"))).first()[0]
-        known = [t for t in (in_batch, newest_before) if t is not None]
-        if known:
-            newest = max(known)
-            edge_now = F.timestamp_micros(F.lit(newest))
-            boundary = new.where(first_at == edge_now).select("id")
-            if carried is not None and newest == newest_before:
-                boundary = boundary.unionByName(carried)
-            # Progress: the newest storage time, with the ids emitted at it (one
-            # row with a NULL id keeps the time when there are none).
+        if newest is not None:
+            # One row without an id keeps the time when nothing waits.
             marker = spark.range(1).select(F.lit(None).cast("string").alias("id"))
-            progress_now = boundary.unionByName(marker).withColumn("latest_inserted_at", edge_now)
-            overwrite_batch(progress_now, progress_path, batch_id)
+            held_now = firsts_now.where(waits).unionByName(marker, allowMissingColumns=True)
+            overwrite_batch(held_now.withColumn("latest_inserted_at", edge), held_path, batch_id)
 
     run_available(firsts.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{checkpoint}/keyed").foreachBatch(sink))
@@ -91,6 +80,10 @@ def stream_dedup_events(spark: SparkSession, events: DataFrame, out_path: str,
 
 def deduplicated(spark: SparkSession, out_path: str) -> DataFrame:
     """The stream's output: first copies and the rows without an id."""
-    keyed = spark.read.schema(REPO_EVENTS).parquet(f"{out_path}/keyed").select(STORED_COLUMNS)
-    unkeyed = spark.read.schema(REPO_EVENTS).parquet(f"{out_path}/unkeyed").select(STORED_COLUMNS)
-    return keyed.unionByName(unkeyed)
+    keyed = read_written(spark, f"{out_path}/keyed", REPO_EVENTS).select(STORED_COLUMNS)
+    unkeyed = read_written(spark, f"{out_path}/unkeyed", REPO_EVENTS).select(STORED_COLUMNS)
+    rows = keyed.unionByName(unkeyed)
+    held = previous_batch(spark, f"{out_path}/held", LAST_BATCH)
+    if held is None:
+        return rows
+    return rows.unionByName(held.where(F.col("id").isNotNull()).select(*[F.col(f"first.{c}").alias(c) for c in STORED_COLUMNS]))

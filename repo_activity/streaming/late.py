@@ -24,13 +24,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repo_activity.functions.intervals import seconds_floor
 from repo_activity.session import use_utc
+from repo_activity.sources.event_table import read_written
 from repo_activity.streaming.common import overwrite_batch, previous_batch, run_available
 
 DEFAULT_DELAY = dt.timedelta(minutes=10)
 LATE_COLUMNS = ["id", "repo", "created_at", "inserted_at", "watermark", "lateness_seconds"]
+LATE_SCHEMA = T.StructType([T.StructField(name, kind()) for name, kind in zip(LATE_COLUMNS, [
+    T.StringType, T.StringType, T.TimestampType, T.TimestampType, T.TimestampType, T.LongType])])
 PROGRESS = "last_group timestamp, max_before_last timestamp, max_through_last timestamp"
 
 
@@ -62,8 +66,7 @@ def split_late(batch: DataFrame, previous: tuple | None,
                           .otherwise(F.greatest(F.col("max_through_last"), F.col("_in_batch"))))
               .withColumn("watermark", F.col("seen_before")
                           - F.make_dt_interval(secs=F.lit(delay.total_seconds()))))
-    marks = F.broadcast(marked.select("inserted_at", "watermark"))
-    joined = rows.join(marks, "inserted_at")
+    joined = rows.join(marked.select("inserted_at", "watermark"), "inserted_at")
     is_late = F.col("watermark").isNotNull() & (F.col("created_at") < F.col("watermark"))
     late = (joined.where(is_late)
             .withColumn("lateness_seconds", seconds_floor("created_at", "watermark"))
@@ -126,6 +129,11 @@ def stream_late_events(spark: SparkSession, events: DataFrame, out_path: str, pr
     stream_watermark(spark, events, checkpoint, progress_path, late_path=out_path, delay=delay)
 
 
+def late_events(spark: SparkSession, out_path: str) -> DataFrame:
+    """The late rows written so far; none when every row came in time."""
+    return read_written(spark, out_path, LATE_SCHEMA).select(LATE_COLUMNS)
+
+
 def stream_watermarked_minutes(spark: SparkSession, events: DataFrame, out_path: str,
                                progress_path: str, checkpoint: str,
                                delay: dt.timedelta = DEFAULT_DELAY) -> None:

@@ -108,6 +108,28 @@ def test_dedup_stream_equals_batch(spark, scratch):
     assert got == want
 
 
+def test_dedup_and_late_streams_over_a_split_stored_batch(spark, scratch):
+    """The first copy by type arrives in the second run of the stream, stored at the same time."""
+    at, src, out = dt.datetime(2026, 11, 2, 8), f"{scratch}/src", f"{scratch}/out"
+
+    def copy(number, kind, stored):
+        return number, kind, "acme/tool", "user", "acme", at, None, None, None, stored, 1
+
+    later = at + dt.timedelta(hours=1)
+    for rows in ([copy("1", "WatchEvent", at), copy("2", "PushEvent", at)], [copy("1", "CreateEvent", at)],
+                 [copy("1", "AddEvent", later), copy("3", "PushEvent", later)]):
+        spark.createDataFrame(rows, REPO_EVENTS).coalesce(1).write.mode("append").parquet(src)
+        dedup.stream_dedup_events(spark, event_stream(spark, src), out, f"{scratch}/ck")
+        got = Counter((r.id, r.type) for r in dedup.deduplicated(spark, out).collect())
+        if len(rows) == 1:
+            assert got == Counter([("1", "CreateEvent"), ("2", "PushEvent")])
+    assert got == Counter([("1", "CreateEvent"), ("2", "PushEvent"), ("3", "PushEvent")])
+    one = f"{scratch}/one"
+    spark.createDataFrame([copy("1", "WatchEvent", at)], REPO_EVENTS).write.parquet(one)
+    late.stream_late_events(spark, event_stream(spark, one), f"{scratch}/late", f"{scratch}/progress", f"{scratch}/ck2")
+    assert late.late_events(spark, f"{scratch}/late").count() == 0
+
+
 def _brute_sessions(pdf):
     out = []
     for actor, g in pdf.groupby("actor"):
