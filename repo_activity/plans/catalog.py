@@ -7,8 +7,8 @@ declared schema and returns a lazily planned DataFrame.  Jobs that write
 (ingest, replay, merge, export) place their output under a fresh folder in
 the session's shared ``spark.checkpoint.dir`` and return what they wrote.
 
-Reports that depend on "now" use the minute of the newest stored row as
-their as-of time, which is the current time as of the last ingest.
+Reports that depend on "now" take it as ``as_of``.  Without one they use the
+minute of the newest stored row, the current time as of the last ingest.
 """
 
 from __future__ import annotations
@@ -63,14 +63,14 @@ def event_type_counts(spark, tables_dir):
     return dashboard.event_type_counts(_events(spark, tables_dir))
 
 
-def top_orgs(spark, tables_dir):
-    """The ten organisations with most stored rows."""
-    return dashboard.top_orgs(_events(spark, tables_dir))
+def top_orgs(spark, tables_dir, k=dashboard.DEFAULT_K):
+    """The ``k`` organisations with most stored rows."""
+    return dashboard.top_orgs(_events(spark, tables_dir), k)
 
 
-def top_repos(spark, tables_dir):
-    """The ten repositories with most stored rows; NULL counts as a repository."""
-    return dashboard.top_repos(_events(spark, tables_dir))
+def top_repos(spark, tables_dir, k=dashboard.DEFAULT_K):
+    """The ``k`` repositories with most stored rows; NULL counts as a repository."""
+    return dashboard.top_repos(_events(spark, tables_dir), k)
 
 
 def ref_type_counts(spark, tables_dir):
@@ -78,10 +78,10 @@ def ref_type_counts(spark, tables_dir):
     return dashboard.ref_type_counts(_events(spark, tables_dir))
 
 
-def events_per_minute(spark, tables_dir):
+def events_per_minute(spark, tables_dir, as_of=None):
     """Rows per minute over the two days before the as-of time, oldest first."""
     events = _events(spark, tables_dir)
-    return dashboard.events_per_minute(events, default_as_of(events))
+    return dashboard.events_per_minute(events, as_of or default_as_of(events))
 
 
 def latest_event_time(spark, tables_dir):
@@ -94,10 +94,10 @@ def filter_not_null(spark, tables_dir):
     return dashboard.filter_not_null(_events(spark, tables_dir), "org")
 
 
-def filter_trailing_window(spark, tables_dir):
+def filter_trailing_window(spark, tables_dir, as_of=None):
     """Stored rows from the two days before the as-of time on, future rows included."""
     events = _events(spark, tables_dir)
-    return dashboard.filter_trailing_window(events, default_as_of(events))
+    return dashboard.filter_trailing_window(events, as_of or default_as_of(events))
 
 
 def truncate_minute(spark, tables_dir):
@@ -144,10 +144,10 @@ def top_actors(spark, tables_dir):
     return activity.top_actors(_events(spark, tables_dir))
 
 
-def repo_freshness(spark, tables_dir):
+def repo_freshness(spark, tables_dir, as_of=None):
     """Per repository: newest event and stored times, and staleness at the as-of time."""
     events = _events(spark, tables_dir)
-    return activity.repo_freshness(events, default_as_of(events))
+    return activity.repo_freshness(events, as_of or default_as_of(events))
 
 
 def ingest_lag_by_repo(spark, tables_dir):
@@ -207,16 +207,16 @@ def hourly_spikes(spark, tables_dir):
     return timeseries.hourly_spikes(_events(spark, tables_dir))
 
 
-def minute_gap_fill(spark, tables_dir):
+def minute_gap_fill(spark, tables_dir, as_of=None):
     """A dense per-minute series over the two days before the as-of time."""
     events = _events(spark, tables_dir)
-    return timeseries.minute_gap_fill(spark, events, default_as_of(events))
+    return timeseries.minute_gap_fill(spark, events, as_of or default_as_of(events))
 
 
-def hourly_activity_forecast(spark, tables_dir):
+def hourly_activity_forecast(spark, tables_dir, as_of=None):
     """Each organisation's expected hourly rows for the next day (seasonal mean)."""
     events = _events(spark, tables_dir)
-    return timeseries.hourly_activity_forecast(events, default_as_of(events))
+    return timeseries.hourly_activity_forecast(events, as_of or default_as_of(events))
 
 
 # Approximate and sampled reports.

@@ -3,6 +3,7 @@ single page shuffle of the ingest."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -52,6 +53,13 @@ def test_time_window_reaches_the_scan(spark):
     assert re.search(r"PushedFilters: \[IsNotNull\(created_at\), GreaterThanOrEqual\(created_at,", plan)
 
 
+def test_jobs_take_their_time_and_size(spark):
+    folder, as_of = data_dir("sf0.01"), dt.datetime(2026, 10, 1)
+    first = catalog.events_per_minute(spark, folder, as_of=as_of).first()
+    assert as_of - dt.timedelta(days=2) <= first.minute < as_of
+    assert catalog.top_repos(spark, folder, k=3).count() == 3
+
+
 def test_ingest_shuffles_pages_once(spark):
     folder = data_dir("sf0.01")
     frames = ingest.ingest_frames(catalog._pages(spark, folder), catalog._runs(spark, folder))
