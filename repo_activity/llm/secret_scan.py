@@ -24,8 +24,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|auth|(?:api|access|private|secret)[_\x20-]?key)["']?\s{0,9}(?:[:=]+>?|\bis\b)\s{0,9}["']?([^\s"'<>]{8,})""",
     re.ASCII | re.IGNORECASE)
-#: What a text holds at least if any pattern above matches; for Spark's rlike.
-HINT = r"(?i:passw|passphrase|passcode|pwd|secret|token|credential|auth|key)[a-z]?[\"']?\s{0,9}(?i:[:=]|is\b)|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+#: What a text holds at least if any pattern above matches; for Spark's rlike. It is wider than they are: any
+#: case and spacing, and no word boundary, which Java and Python draw differently.
+HINT = r"(?i:(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|auth|key)[\"']?\s*(?:[:=]|is))|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
 KINDS = ("assign", "access", "hex", "guess")
 
 #: Words most often used in passwords, the commonest first.

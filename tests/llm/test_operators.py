@@ -166,6 +166,21 @@ def test_secrets(docs):
     assert all(r.secrets == [] for r in secret_scan.scan(docs).collect())
 
 
+def test_secrets_after_every_credential_word(spark):
+    # Invented credentials, made up for this test.
+    names = ("password", "passwd", "secret", "token", "apikey", "api_key", "passphrase", "passcode", "pwd", "credential", "credentials",
+             "auth", "api key", "access-key", "private_key", "secret key")
+    signs = ("=", ": ", "' = '", '":"', " " * 9 + "=> ", " is ", "\n:\t", " " * 30 + "= ")
+    texts = [f"{case(name)}{sign}{value}" for name in names for case in (str.lower, str.upper, str.title) for sign in signs
+             for value in ("hunter22", "Xk29vQ!pLz7w-9é")]
+    got = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    want = {i: secret_scan.find_secrets(t) for i, t in enumerate(texts)}
+    assert {r.doc_id: [tuple(s) for s in r.secrets] for r in got} == want
+    assert all(want[texts.index(t)] for t in ("password=hunter22", "PASSWD=hunter22", "token" + " " * 30 + "= hunter22"))
+    hidden = secret_scan.scan(spark.createDataFrame([(1, "my password=hunter22 ok")], "doc_id long, text string"), redacted=True)
+    assert hidden.first().text == "my [secret] ok"
+
+
 def test_leaks(spark, docs, none):
     items = spark.createDataFrame([(1, " ".join(LONG[100:140])), (2, " ".join(prose(9, 30))), (3, None), (4, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in leaks.find_leaks(docs, items).collect()}
