@@ -2,9 +2,9 @@
 
 Every run of SEED words of an item is a seed. Documents are read once; a bit table of fixed size
 holds all seeds, so only places with a seed leave the scan, with as many words around them as the
-longest item could cover. Spark joins these places to the items on seeds that are rare: a seed that
-the corpus has far more often than the item's other seeds says little and is left to them. Each
-pair of place and item is then aligned with the Smith-Waterman recurrence over words. The score is
+longest item could cover. Spark joins these places to the items on all seeds, however often the
+corpus has them: an edited copy may have no other seeds than those of a thousand more like it. Each
+pair of place and item is aligned once, with the Smith-Waterman recurrence over words. The score is
 the best local alignment over that of the whole item with itself.
 
 Defined cases: null and empty texts and items match nothing. An item shorter than a seed is one
@@ -57,12 +57,8 @@ def _seeds(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield own, seeds[ends[i] : ends[i + 1]]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.5, rarity: float = 8.0) -> DataFrame:
-    """Documents that hold an item (item_id, text): doc_id, row, item_id, score, start_word, end_word.
-
-    ``rarity``: a seed takes part unless the corpus has it more than so many times as often as the
-    middle one of the item's seeds.
-    """
+def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """Documents that hold an item (item_id, text): doc_id, row, item_id, score, start_word, end_word."""
     shared_dir(docs.sparkSession)
 
     def read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +90,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.5, rari
 
     places = keyed(docs).mapInArrow(search, "doc_id long, row long, start long, words binary, seeds array<long>").checkpoint()
     hits = places.select("row", "start", F.explode("seeds").alias("seed"))
-    often = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("often"))
-    weighed = seeds.join(often, "seed")
-    middle = weighed.groupBy("item_id").agg(F.percentile_approx("often", 0.5).alias("middle"))
-    rare = weighed.join(middle, "item_id").where(F.col("often") <= rarity * F.col("middle")).select("item_id", "seed")
-    pairs = hits.join(rare, "seed").select("row", "start", "item_id").distinct()
+    pairs = hits.join(seeds, "seed").select("row", "start", "item_id").distinct()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

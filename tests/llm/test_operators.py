@@ -189,6 +189,14 @@ def test_leaks(spark, docs, none):
     assert leaks.find_leaks(none, items).count() == leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_edited_copies_are_leaks_beside_a_full_copy(spark):
+    item = prose(50, 40)
+    copies = [(i, " ".join(prose(60 + i, 30) + edited(item, 7) + prose(80 + i, 30))) for i in range(10)]
+    docs = spark.createDataFrame([*copies, (10, " ".join(item))], "doc_id long, text string")
+    got = leaks.find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(11))
+
+
 def test_passages(spark, none):
     shared = prose(20, 80)
     rows = [(i, " ".join(prose(30 + i, 60) + s + prose(40 + i, 60))) for i, s in enumerate((shared, shared, edited(shared, 25), shared[:20], []))]
