@@ -34,11 +34,19 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote fig
 LEFT_OUT = frozenset("head nav header footer aside form button select template iframe object svg dialog menu".split())
 #: What is inside these is no markup.
 RAW = frozenset("script style noscript textarea title".split())
-#: Words in a class, id or role that mark what isn't the article.
+#: Whole names in a class, id or role that mark what isn't the article. Names such as has-sidebar or
+#: search-results only mention such a part.
 ASIDE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|"
+    r"(?:(?:site|page|main|primary|secondary|left|right|top|bottom|post|entry|article)[-_]+)?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|"
     r"sidebar|side|footer|masthead|comments?|commentlist|replies|respond|disqus|share|sharing|social|related|recommended|"
-    r"newsletter|subscribe|signup|login|search|pagination|pager|toolbar|widget|site-header|page-header|contentinfo|complementary)(?![a-z])")
+    r"newsletter|subscribe|signup|login|search|pagination|pager|toolbar|widget|site-header|page-header|contentinfo|complementary)"
+    r"(?:[-_]+(?:area|section|wrapper|wrap|container|box|bar|block|list|links?|buttons?|icons?|form|menu|nav|thread|posts?|articles?|"
+    r"unit|slot|banner|notice|primary|secondary|left|right|top|bottom|\d+))*")
+#: Readers' comments can be longer than the article, and related posts can be article elements; neither makes them the article.
+APART = re.compile(r"comment|replies|respond|disqus|related|recommended")
+#: Elements whose text is an article's rather than a menu's or a notice's.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
@@ -60,19 +68,35 @@ class Page:
     containers: list[Container] = field(default_factory=list)
 
 
-def read_page(source: str) -> Page:
-    """The blocks of text of a page, without what is never part of it, and its containers."""
+@dataclass
+class Aside:
+    """An element named as no part of the article, and the page's counts of prose and of main elements before it."""
+
+    at: int
+    apart: bool
+    prose: int
+    mains: int
+
+
+def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
+    """The blocks of text of a page, without what is never part of it, and its containers.
+
+    An element named like a sidebar or a notice stays if it holds all article and main elements of the page or, on a
+    page without them, most of its prose; the page is then read again with such elements, by their places, ``shown``.
+    """
     page, parts = Page(), []
-    stack: list[tuple[str, Container | None]] = []  # open containers and left-out elements
-    hidden = in_link = linked = at = 0
+    stack: list[tuple[str, Container | Aside | None]] = []  # open containers, asides and left-out elements
+    asides: list[tuple[Aside, int, int]] = []  # with the prose and main elements that they hold
+    hidden = left_out = in_link = linked = at = prose = mains = 0
+    block = ""
 
     def close_block() -> None:
         nonlocal linked
         if parts:
             text = SPACES.sub(" ", html.unescape("".join(parts))).strip()
             if text:
-                page.blocks.append(text)
                 own = max(0, len(text) - 2 * linked)
+                page.blocks.append(text)
                 inner = [c for _, c in stack if c]
                 for weight, container in zip((1.0, 0.5), reversed(inner)):
                     container.score += weight * own
@@ -80,24 +104,29 @@ def read_page(source: str) -> Page:
         linked = 0
 
     def close(tag: str) -> None:
-        nonlocal hidden
+        nonlocal hidden, left_out
         if any(name == tag for name, _ in stack):
             while stack:
-                name, container = stack.pop()
-                if container:
-                    container.end = len(page.blocks)
+                name, opened = stack.pop()
+                if isinstance(opened, Container):
+                    opened.end = len(page.blocks)
                 else:
                     hidden -= 1
+                    if opened:
+                        asides.append((opened, prose - opened.prose, mains - opened.mains))
+                    else:
+                        left_out -= 1
                 if name == tag:
                     break
 
     while True:
         m = TAG.search(source, at)
-        if not hidden:
-            text = source[at : m.start() if m else len(source)]
-            if text:
-                parts.append(text)
-                linked += len(text) if in_link else 0
+        text = source[at : m.start() if m else len(source)]
+        if text and not hidden:
+            parts.append(text)
+            linked += len(text) if in_link else 0
+        if text and not left_out and not in_link and block in PROSE:
+            prose += len(text.strip())
         if not m:
             break
         at = m.end()
@@ -111,28 +140,38 @@ def read_page(source: str) -> Page:
             continue
         if tag == "a":
             in_link = not m[1]
-        if tag in BLOCKS and not hidden:
-            close_block()
+        if tag in BLOCKS:
+            if not hidden:
+                close_block()
+            if tag != "br":
+                block = "" if m[1] else tag
         if m[1]:
             close(tag)
         elif tag in CONTAINERS or tag in LEFT_OUT or hidden and stack[-1][0] == tag:
             if m[3].endswith("/"):
                 continue
             names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(m[3])}
-            if tag in LEFT_OUT or hidden or tag not in ("html", "body", "main", "article") and ASIDE.search(" ".join(names.values()).lower()):
+            marks = [] if tag in ("html", "body", "main", "article") else [n for n in " ".join(names.values()).lower().split() if ASIDE.fullmatch(n)]
+            if tag in LEFT_OUT or left_out:
                 stack.append((tag, None))
                 hidden += 1
+                left_out += 1
+            elif hidden or marks and m.start() not in shown:
+                stack.append((tag, Aside(m.start(), not marks or any(map(APART.search, marks)), prose, mains)))
+                hidden += 1
+                mains += tag in ("main", "article")
             else:
                 above = next((c.path for _, c in reversed(stack) if c), "")
                 kind = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).split())])
                 container = Container(f"{above}/{kind}", len(page.blocks))
                 page.containers.append(container)
                 stack.append((tag, container))
+                mains += tag in ("main", "article")
     close_block()
-    for _, container in stack:
-        if container:
-            container.end = len(page.blocks)
-    return page
+    while stack:
+        close(stack[-1][0])
+    more = {a.at for a, own, held in asides if not a.apart and (held == mains if mains else 2 * own > prose)} - shown
+    return read_page(source, shown | more) if more else page
 
 
 def votes(page: Page) -> dict[str, float]:

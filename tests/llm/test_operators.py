@@ -232,6 +232,21 @@ def test_main_text(spark):
     assert got == {1: "Head 1 One & two three four", 2: "Head 2 One & two three four", 3: "", 4: "", 5: "plain <text"}
 
 
+def body_text(body: str) -> str:
+    return html_text.main_text(html_text.read_page(f"<html><body>{body}</body></html>"), None)
+
+
+def test_articles_in_containers_named_after_their_sidebar():
+    text = "Some words of an article. " * 20
+    article, side = f"<p>{text}</p>", '<div class="sidebar"><p>Side text</p></div>'
+    for name in ("content has-sidebar", "elementor-widget-text", "search-results", "widget", "social"):
+        assert body_text(f'<div class="{name}">{article}</div>{side}') == text.strip(), name
+        assert body_text(f'<div class="{name}"><article>{article}</article>{side}</div>') == text.strip(), name
+    for name in ("sidebar", "comments-area", "site-footer", "share-buttons", "widget widget_text", "related-posts"):
+        assert body_text(f'<article>{article}<div class="{name}"><p>Other text</p></div></article>') == text.strip(), name
+    assert body_text(f'<div class="post">{article}</div><div class="comments"><div class="widget"><article>{article * 3}</article></div></div>') == text.strip()
+
+
 def test_pipeline(spark, docs):
     tables = data_dir("sf0.001")
     rows = docs
