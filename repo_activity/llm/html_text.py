@@ -4,7 +4,8 @@ Pages of one host share their layout. Each page scores its containers by the tex
 paragraphs, less what is in links. Containers are named by their path of tags and classes, with
 digits left out so that numbered classes agree. Spark adds the scores up per host and path, the
 best path wins, and every page is read again from that path. A page without the winning path uses
-its own best container, so no page is lost.
+its own best container, so no page is lost. The best container is often a part of the article only,
+so the text is taken from the article around it.
 
 Within the chosen container everything stays but menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments. Blocks are joined by one space.
@@ -65,6 +66,8 @@ class Container:
 @dataclass
 class Page:
     blocks: list[str] = field(default_factory=list)
+    #: By block: its length if it is an unlinked paragraph or heading, else that length below zero.
+    prose: list[int] = field(default_factory=list)
     containers: list[Container] = field(default_factory=list)
 
 
@@ -97,6 +100,7 @@ def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
             if text:
                 own = max(0, len(text) - 2 * linked)
                 page.blocks.append(text)
+                page.prose.append(len(text) if own and block in PROSE else -len(text))
                 inner = [c for _, c in stack if c]
                 for weight, container in zip((1.0, 0.5), reversed(inner)):
                     container.score += weight * own
@@ -183,13 +187,29 @@ def votes(page: Page) -> dict[str, float]:
     return {path: s / most for path, s in scores.items() if s > 0}
 
 
+def article_path(page: Page, path: str) -> str:
+    """The path of the article around a container: the nearest article or main element, or else the highest
+    container whose text beside it is mostly prose."""
+    kinds = path.split("/")
+    above = ["/".join(kinds[:i]) for i in range(len(kinds), 1, -1)]
+    for outer in above:
+        if re.match(r"(?:article|main)(?:\.|$)", outer.rsplit("/", 1)[1]):
+            return outer
+    inside: dict[str, set[int]] = {p: set() for p in above}
+    for c in page.containers:
+        if c.path in inside:
+            inside[c.path].update(range(c.start, c.end))
+    return next((outer for outer in reversed(above) if sum(page.prose[i] for i in inside[outer] - inside[path]) > 0), path)
+
+
 def main_text(page: Page, path: str | None) -> str:
-    """The text at a path, or at the page's own best path, or all of it if there is no container."""
+    """The text of the article at a path, or at the page's own best path, or all text if there is no container."""
     own = votes(page)
     if path not in own:
         path = max(own, key=lambda p: (own[p], p), default=None)
     if path is None:
         return " ".join(page.blocks)
+    path = article_path(page, path)
     out, at = [], 0
     for c in page.containers:
         if c.path == path and c.end > at:

@@ -247,6 +247,14 @@ def test_articles_in_containers_named_after_their_sidebar():
     assert body_text(f'<div class="post">{article}</div><div class="comments"><div class="widget"><article>{article * 3}</article></div></div>') == text.strip()
 
 
+def test_articles_stay_whole_around_their_longest_part():
+    lead, rest = "A lead of some words. " * 15, "The rest of the article. " * 60
+    whole = f"Head {lead}{rest}".strip()
+    assert body_text(f"<article><h1>Head</h1><p>{lead}</p><section><p>{rest}</p></section></article><p>Imprint</p>") == whole
+    assert body_text(f'<div class="page"><h1>Head</h1><div class="lead"><p>{lead}</p></div><div class="text"><p>{rest}</p></div></div>') == whole
+    assert body_text(f'<div class="page"><div>Menu of things</div><div class="text"><p>{rest}</p></div></div>') == rest.strip()
+
+
 def test_pipeline(spark, docs):
     tables = data_dir("sf0.001")
     rows = docs
