@@ -7,6 +7,11 @@ third quartile plus ``width`` times its interquartile range, yet never under the
 a text beyond two fences, or one by far, goes. Groups with fewer than ``least_docs`` texts use the
 fences of their language, and languages with fewer those of all texts.
 
+Where over a quarter of a group's texts are junk, the third quartile is junk too. A fence is thus
+never above both of two others: one that mirrors the group's lower half, which stays where it is
+until half of the texts are junk, and one of the language with equal weight for each source. A
+source that differs as a whole, such as one of program code, keeps its own level by the first.
+
 Defined cases: a null or empty text has zero in every measure and fails the fixed rules. Null
 languages and sources are groups like others. Rows are kept as they are, repeated ones too.
 """
@@ -25,6 +30,10 @@ SEPARATORS = "[\\x20\\x09-\\x0D]+"
 MEASURES = ("symbol_share", "dup_line_share", "repeat_share", "long_words", "upper_share")
 #: A fence is never lower than this, so that a group of clean texts rejects none of them.
 FLOORS = {"symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.1, "long_words": 14.0, "upper_share": 0.3}
+#: Values by which a source of ``least_docs`` texts or more counts among the sources of its language.
+VOTES = 20
+#: A language with fewer sources is compared with all sources: one of them could hold over a quarter of the votes.
+LEAST_SOURCES = 5
 BASE = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
@@ -79,14 +88,28 @@ def fences(measured: DataFrame, width: float = 3.0, least_docs: int = 100) -> Da
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     by_lang = groups.groupBy("lang").agg(F.sum("n").alias("lang_n"), *(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES))
     overall = groups.agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
+    # Evenly spaced quantiles of each source, fewer for a small one, make sketches that a large source can't fill.
+    ranks = F.array(*(F.lit((i + 0.5) / VOTES) for i in range(VOTES)))
+    share = F.ceil(VOTES * F.least("n", F.lit(least_docs)) / F.lit(least_docs))
+    votes = (groups.select("lang", "source", share.alias("share"), F.posexplode(F.arrays_zip(
+        *(F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in MEASURES))).alias("i", "vote"))
+        .where(F.col("i") * F.col("share") % VOTES < F.col("share")).select("lang", "source", "vote.*"))
+    even = lambda label: [F.kll_sketch_agg_double(m).alias(f"{label}_{m}") for m in MEASURES]
+    by_lang = (by_lang.withColumnRenamed("lang", "_lang").join(
+        votes.groupBy("lang").agg(F.count_distinct(F.struct("source")).alias("sources"), *even("even")), F.col("_lang").eqNullSafe(F.col("lang"))).drop("lang"))
+    overall = overall.crossJoin(F.broadcast(votes.agg(*even("all_even"))))
 
     def fence(m: str) -> Column:
         sketch = (F.when(F.col("n") >= least_docs, F.col(m)).when(F.col("lang_n") >= least_docs, F.col(f"lang_{m}"))
                   .otherwise(F.col(f"all_{m}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + width * (high - low), F.lit(FLOORS[m])).alias(f"fence_{m}")
-
-    langs = by_lang.crossJoin(F.broadcast(overall)).withColumnRenamed("lang", "_lang")  # one row of sketches
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        sources = F.when(F.col("sources") >= LEAST_SOURCES, F.col(f"even_{m}")).otherwise(F.col(f"all_even_{m}"))
+        even_low, even_high = (F.kll_sketch_get_quantile_double(sources, F.lit(q)) for q in (0.25, 0.75))
+        beyond = lambda low, high: high + width * (high - low)
+        most = F.greatest(beyond(low, 2 * middle - low), beyond(even_low, even_high))
+        return F.greatest(F.least(beyond(low, high), most), F.lit(FLOORS[m])).alias(f"fence_{m}")
+
+    langs = by_lang.crossJoin(F.broadcast(overall))  # one row of sketches
     return groups.join(langs, F.col("lang").eqNullSafe(F.col("_lang"))).select("lang", "source", *map(fence, MEASURES))
 
 

@@ -118,6 +118,18 @@ def test_quality_measures(docs, none):
     assert quality.judge(none).count() == 0
 
 
+def test_sources_full_of_junk_do_not_raise_their_own_limit(spark):
+    # Made-up texts: source 0 has 30 percent junk, source 1 has symbols in all of its texts, the others are clean.
+    def text(source, i):
+        junk = source == 0 and i % 10 < 3
+        return " ".join(w + "#" * (junk or source == 1 and k % 2) for k, w in enumerate(prose(1000 * source + i, 60)))
+
+    rows = [(1000 * s + i, text(s, i), "en", f"s{s}") for s in range(6) for i in range(120)]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("not base_failed").collect()
+    assert len(got) > 600
+    assert all(r.kept != (r.doc_id < 1000 and r.doc_id % 10 < 3) for r in got)
+
+
 def test_piece_encoding_equals_the_library(docs):
     import sentencepiece
 
