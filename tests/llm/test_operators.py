@@ -218,6 +218,20 @@ def test_passages_around_different_text(spark):
     assert all(r.share > 0.9 for r in got)
 
 
+def test_passages_that_other_documents_quote_in_part(spark):
+    shared = prose(23, 60)
+    parts = [shared[:45], shared[15:], shared, shared]
+    for first in range(0, 80, 4):  # other numbers give the documents another order
+        rows = [(first + i, " ".join(prose(200 + i, 40) + p + prose(300 + i, 40))) for i, p in enumerate(parts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        order = [r.doc_id - first for r in docs.orderBy(F.xxhash64("doc_id", "text")).collect()]
+        if set(order[:2]) == {0, 1}:
+            break
+    assert set(order[:2]) == {0, 1}
+    got = passages.find_passages(docs).collect()
+    assert [{r.doc_id - first, r.source_doc_id - first} for r in got] == [{2, 3}]
+
+
 def test_passages(spark, none):
     shared = prose(20, 80)
     rows = [(i, " ".join(prose(30 + i, 60) + s + prose(40 + i, 60))) for i, s in enumerate((shared, shared, edited(shared, 25), shared[:20], []))]
