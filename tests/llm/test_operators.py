@@ -232,6 +232,19 @@ def test_passages_that_other_documents_quote_in_part(spark):
     assert [{r.doc_id - first, r.source_doc_id - first} for r in got] == [{2, 3}]
 
 
+def test_passages_with_many_edits(spark):
+    kinds, each = (10, 8, 6, 5), 40
+    rows = []
+    for k, every in enumerate(kinds):
+        for i in range(each):
+            n = 10_000 * k + 100 * i
+            shared = prose(n, 60)
+            rows += [(n + j, " ".join(prose(n + 10 + j, 40) + s + prose(n + 20 + j, 40))) for j, s in enumerate((shared, edited(shared, every)))]
+    got = {r.doc_id // 100 for r in passages.find_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    recall = [sum(g // 100 == k for g in got) / each for k in range(len(kinds))]
+    assert min(recall) >= 0.95, recall
+
+
 def test_passages(spark, none):
     shared = prose(20, 80)
     rows = [(i, " ".join(prose(30 + i, 60) + s + prose(40 + i, 60))) for i, s in enumerate((shared, shared, edited(shared, 25), shared[:20], []))]
