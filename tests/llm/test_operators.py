@@ -211,10 +211,10 @@ def test_edited_copies_are_leaks_beside_a_full_copy(spark):
 
 def test_passages_around_different_text(spark):
     head, tail = prose(21, 60), prose(22, 60)
-    rows = [(i, " ".join(head + prose(50 + i, n) + tail)) for i, n in enumerate((100, 100))]
+    rows = [(i, " ".join(head + prose(50 + i, n) + tail)) for i, n in enumerate((60, 60))]
     got = passages.find_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     spans = sorted((r.start_word, r.end_word) for r in got)
-    assert len(spans) == 2 and all(abs(a - b) <= 3 for x, y in zip(spans, ((0, 60), (160, 220))) for a, b in zip(x, y))
+    assert len(spans) == 2 and all(abs(a - b) <= 3 for x, y in zip(spans, ((0, 60), (120, 180))) for a, b in zip(x, y))
     assert all(r.share > 0.9 for r in got)
 
 
