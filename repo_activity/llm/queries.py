@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repo_activity.llm import html_text, language_model, leaks, passages, pieces, quality, secret_scan, set_join, token_files, toxicity
+from repo_activity.llm import html_text, language_model, leaks, packing, passages, pieces, quality, secret_scan, set_join, token_alignment, token_files, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share, edits included, with the document they link to."""
     return passages.find_passages(table(spark, tables_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's pieces and their places in sequences of 1024 tokens."""
+    docs, model = table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").read_text()
+    return packing.pack_documents(docs, model, keep_ids=False)
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in all documents."""
+    byte_model, piece_model = tokenizer_file("byte_bpe_50k.json").read_text(), tokenizer_file("piece_bpe_32k.model").read_bytes()
+    return token_alignment.align_documents(table(spark, tables_dir, "documents"), byte_model, piece_model)
