@@ -145,7 +145,8 @@ def _met(vectors: DataFrame, anchors: DataFrame, size: int, search, schema: str)
                 block = Block.of(part("vec_id").to_numpy(), part("label").to_numpy(), _matrix(part("vector"), size))
                 yield from search(block, part)
 
-    return vectors.withColumn("lane", lane).join(copies, "lane").drop("lane").mapInArrow(run, schema)
+    # The copies outgrow what the planner expects of them, so they are never broadcast.
+    return vectors.withColumn("lane", lane).join(copies.hint("merge"), "lane").drop("lane").mapInArrow(run, schema)
 
 
 def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5, least_percent: int = 80, scale: int = 256) -> DataFrame:
