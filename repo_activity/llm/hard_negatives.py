@@ -4,8 +4,9 @@ Vectors are turned by one random rotation and kept as one-bit codes: the signs o
 with the alignment, the inner product of vector and code. What a code misses gets a code of its own,
 so a few bits a component tell a vector up to a small residual. An anchor's inner product with all
 codes of a block comes from counts of common bits. By Cauchy and Schwarz it is off by the residual's
-length times the anchor's at most, which gives each pair an interval that holds its score for certain. Only pairs
-whose interval reaches the results are scored, with integers, so the results are exact.
+length times the anchor's at most, which gives each pair an interval that holds its score for
+certain. Only pairs whose interval reaches the results are scored, with integers, so the results are
+exact.
 
 Anchors are a small share of all vectors. Each block of anchors meets each block of vectors once, and
 keeps its best few there.

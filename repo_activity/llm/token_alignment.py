@@ -2,9 +2,9 @@
 
 Both tokenizers cut the same bytes, so their tokens line up wherever two of them end at the same
 byte. Most stretches go one to one. The alignment follows them at the current shift between the two
-arrays of ends and probes ever longer stretches at once. Where the arrays part, it
-steps through the few tokens up to the next common end, which gives the new shift. Ends are held as
-differences, the tokens' lengths: from a common end on, equal lengths mean equal ends.
+arrays of ends and probes ever longer stretches at once. Where the arrays part, it steps through the
+few tokens up to the next common end, which gives the new shift. Ends are held as differences, the
+tokens' lengths: from a common end on, equal lengths mean equal ends.
 
 Two tokens that end together are linked. How often each pair of ids is linked in the whole corpus
 tells which ids stand for each other, such as for starting one model's embeddings from another's.
@@ -33,6 +33,8 @@ from repo_activity.llm.words import steps
 
 #: The first stretch that is probed at a shift.
 PROBE = 4
+#: Text bytes in a block, and parts of texts that a worker remembers the tokens of; both bound its memory.
+BLOCK_BYTES, REMEMBERED = 1 << 20, 400_000
 BLOCK = ("block string, docs array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, groups_sha256: string>>, "
          "a array<int>, b array<int>, n array<long>, links array<int>")
 
@@ -81,6 +83,7 @@ class TokenPair:
         self.bytes = ByteTokenizer(byte_model)
         self.bytes.library.encode_special_tokens = True  # their strings are plain text
         self.bytes.special = []
+        self.bytes.words.limit = REMEMBERED
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
         # A byte-level token has a character for each byte.
         tokens = {i: len(t) for t, i in json.loads(byte_model)["model"]["vocab"].items()}
@@ -136,12 +139,12 @@ def _token_pair(byte_model: str, piece_model: bytes) -> TokenPair:
 
 
 def align_blocks(docs: DataFrame, byte_model: str, piece_model: bytes) -> DataFrame:
-    """Aligned documents in blocks of a few MB of text: block, docs (their measures), a, b and n (the block's pairs of ids and how often
+    """Aligned documents in blocks of BLOCK_BYTES of text, or one long text: block, docs (their measures), a, b and n (the block's pairs of ids and how often
     each is linked), and links (of all links in order, the place of their pair)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _token_pair(byte_model, piece_model)
-        for batch in steps(batches):
+        for batch in steps(batches, most=BLOCK_BYTES):
             found = pair.align(batch["text"].to_pylist())
             coded = pa.array(found["a"].astype(np.int64) << 32 | found["b"]).dictionary_encode()
             links, keys = coded.indices.to_numpy(), coded.dictionary.to_numpy()

@@ -74,13 +74,13 @@ def ngrams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
     return out, ends
 
 
-def steps(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches into slices of at most STEP_BYTES of text each, or one long text."""
+def steps(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into slices of at most ``most`` bytes of text each, or one long text."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(batch):
             done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + STEP_BYTES, "right")))
+            end = max(start + 1, int(np.searchsorted(sizes, done + most, "right")))
             yield batch.slice(start, end - start)
             start = end
