@@ -34,9 +34,9 @@ from repo_activity.llm.words import steps
 #: The first stretch that is probed at a shift.
 PROBE = 4
 #: Text bytes in a block, and parts of texts that a worker remembers the tokens of; both bound its memory.
-BLOCK_BYTES, REMEMBERED = 1 << 20, 400_000
+BLOCK_BYTES, REMEMBERED = 1 << 20, 250_000
 BLOCK = ("block string, docs array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, groups_sha256: string>>, "
-         "a array<int>, b array<int>, n array<long>, links array<int>")
+         "a array<int>, b array<int>, n array<long>, links binary")
 
 
 def common_ends(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +140,8 @@ def _token_pair(byte_model: str, piece_model: bytes) -> TokenPair:
 
 def align_blocks(docs: DataFrame, byte_model: str, piece_model: bytes) -> DataFrame:
     """Aligned documents in blocks of BLOCK_BYTES of text, or one long text: block, docs (their measures), a, b and n (the block's pairs of ids and how often
-    each is linked), and links (of all links in order, the place of their pair)."""
+    each is linked), and links (of all links in order, the place of their pair; compressed, as they
+    outweigh all else)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _token_pair(byte_model, piece_model)
@@ -155,7 +156,7 @@ def align_blocks(docs: DataFrame, byte_model: str, piece_model: bytes) -> DataFr
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([uuid.uuid4().hex]), one(measures), one(pa.array(keys >> 32, pa.int32())), one(pa.array(keys & 0xFFFFFFFF, pa.int32())),
-                 one(pa.array(np.bincount(links, minlength=len(keys)), pa.int64())), one(pa.array(links, pa.int32()))],
+                 one(pa.array(np.bincount(links, minlength=len(keys)), pa.int64())), pa.array([pa.compress(links.astype(np.int32), "zstd", asbytes=True)])],
                 ["block", "docs", "a", "b", "n", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCK)
@@ -177,7 +178,8 @@ def align_documents(docs: DataFrame, byte_model: str, piece_model: bytes) -> Dat
 
     def measure(block: pa.Table, pairs: pa.Table) -> pa.Table:
         measures = pa.Table.from_struct_array(block["docs"].combine_chunks().flatten())
-        links = block["links"].combine_chunks().flatten().to_numpy()
+        size = 4 * int(measures["n_groups"].to_numpy().sum())
+        links = np.frombuffer(pa.decompress(block["links"][0].as_buffer(), size, "zstd"), np.int32)
         value = np.zeros((2, len(pairs)), np.int64)
         value[:, pairs["place"].to_numpy()] = pairs["best"].to_numpy(), pairs["count"].to_numpy()
         stops = np.cumsum(measures["n_groups"].to_numpy())
