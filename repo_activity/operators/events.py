@@ -105,6 +105,15 @@ def well_formed_events(events: DataFrame) -> DataFrame:
     return check_events(events).where(F.col("reason").isNull()).drop("reason")
 
 
+def require_well_formed(events: DataFrame) -> DataFrame:
+    """The exploded events (with ``_created_at``), for jobs that must not go on without the broken ones.
+
+    The first event that a rule flags fails the job that reads the result, so such a job writes nothing.
+    """
+    place = F.format_string("malformed event (%s) in run %s, %s, page %s, position %s", "reason", *EVENT_KEY)
+    return check_events(events).where(F.when(F.col("reason").isNotNull(), F.raise_error(place)).isNull()).drop("reason")
+
+
 def resolved_repo(v="event", polled="source_repo") -> Column:
     """The event's repository name, or the polled name when the event has none.
 
@@ -169,9 +178,10 @@ def stamp_inserted_at(events: DataFrame, runs: DataFrame) -> DataFrame:
     return events.join(stamps, "run_id", "left")
 
 
-def flatten_events(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Well-formed exploded events as typed rows of the stored table."""
-    return conform_types(flatten_untyped(stamp_inserted_at(well_formed_events(events), runs)))
+def flatten_events(events: DataFrame, runs: DataFrame, strict: bool = False) -> DataFrame:
+    """Well-formed exploded events as typed rows of the stored table; ``strict`` fails the job at a malformed one."""
+    checked = require_well_formed(events) if strict else well_formed_events(events)
+    return conform_types(flatten_untyped(stamp_inserted_at(checked, runs)))
 
 
 def raw_event_keys(events: DataFrame) -> DataFrame:

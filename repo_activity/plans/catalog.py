@@ -351,9 +351,9 @@ def stamp_inserted_at(spark, tables_dir):
     return ev.stamp_inserted_at(events, _runs(spark, tables_dir)).select(*EVENT_REF, "inserted_at")
 
 
-def flatten_events(spark, tables_dir):
-    """Well-formed raw events as typed rows of the stored table."""
-    return ev.flatten_events(_exploded(spark, tables_dir), _runs(spark, tables_dir))
+def flatten_events(spark, tables_dir, strict=False):
+    """Well-formed raw events as typed rows of the stored table; ``strict`` fails at a malformed one."""
+    return ev.flatten_events(_exploded(spark, tables_dir), _runs(spark, tables_dir), strict)
 
 
 def conform_types(spark, tables_dir):
@@ -375,13 +375,13 @@ def repo_mismatch_by_source(spark, tables_dir):
 
 # Ingest and the keyed table.
 
-def ingest_run(spark, tables_dir):
+def ingest_run(spark, tables_dir, strict=False):
     """Ingest every landed run into a new event table, with quarantine, report and snapshot."""
     work = new_work_dir(spark, "ingest")
     return ingest.ingest_run(
         spark, _pages(spark, tables_dir), _runs(spark, tables_dir), f"{work}/repo_events",
         snapshot_path=f"{work}/snapshot", quarantine_path=f"{work}/quarantine",
-        report_path=f"{work}/report")
+        report_path=f"{work}/report", strict=strict)
 
 
 def ingest_source_report(spark, tables_dir):

@@ -89,9 +89,9 @@ def ingest_frames(pages: DataFrame, runs: DataFrame, max_pages: int = DEFAULT_MA
     return _frames(assess_pages(pages, max_pages, budget), runs)
 
 
-def _frames(assessed: DataFrame, runs: DataFrame) -> IngestFrames:
+def _frames(assessed: DataFrame, runs: DataFrame, strict: bool = False) -> IngestFrames:
     kept = assessed.where("kept")
-    rows = flatten_events(explode_pages(kept.where("stored")), runs)
+    rows = flatten_events(explode_pages(kept.where("admitted" if strict else "stored")), runs, strict)
     quarantine = check_events(explode_pages(kept.where("stops_run"))).select(
         "run_id", "source_rank", "source_repo", "page", "position", "reason", "event_json")
     report = assessed.groupBy(*SOURCE_ROW).agg(
@@ -104,11 +104,16 @@ def _frames(assessed: DataFrame, runs: DataFrame) -> IngestFrames:
 
 def store_runs(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_path: str,
                quarantine_path: str | None = None, report_path: str | None = None,
-               max_pages: int = DEFAULT_MAX_PAGES, budget: int | None = DEFAULT_BUDGET) -> None:
+               max_pages: int = DEFAULT_MAX_PAGES, budget: int | None = DEFAULT_BUDGET,
+               strict: bool = False) -> None:
     """Ingest every run in ``pages``; what each of them had in the table, the
-    quarantine and the report before is replaced, also by nothing."""
+    quarantine and the report before is replaced, also by nothing.
+
+    With ``strict``, a malformed event in any admitted batch fails the whole
+    ingest, and table, quarantine and report stay as they were.
+    """
     assessed = assess_pages(pages, max_pages, budget).persist()
-    frames = _frames(assessed, runs)
+    frames = _frames(assessed, runs, strict)
     outcome = assessed.groupBy("run_id").agg(
         F.max(F.coalesce(F.col("stored") & (F.col("event_count") > 0), F.lit(False))).alias("stores"),
         F.max("stops_run").alias("stops"))
@@ -124,15 +129,15 @@ def store_runs(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_pat
 def ingest_run(spark: SparkSession, pages: DataFrame, runs: DataFrame, table_path: str,
                snapshot_path: str | None = None, quarantine_path: str | None = None,
                report_path: str | None = None, max_pages: int = DEFAULT_MAX_PAGES,
-               budget: int | None = DEFAULT_BUDGET) -> DataFrame:
+               budget: int | None = DEFAULT_BUDGET, strict: bool = False) -> DataFrame:
     """Ingest every run in ``pages`` into the event table at ``table_path``.
 
-    Each run's rows replace that run's partition, so re-ingesting a run never
-    adds to it.  The quarantine and the per-source report are written per
+    The rows of all runs appear in the table in one step and replace what
+    these runs had, so re-ingesting a run never adds to it.  The quarantine and the per-source report are written per
     run the same way, and the whole table is then exported as a snapshot.
     Returns the rows stored for the ingested runs, read back from the table.
     """
-    store_runs(spark, pages, runs, table_path, quarantine_path, report_path, max_pages, budget)
+    store_runs(spark, pages, runs, table_path, quarantine_path, report_path, max_pages, budget, strict)
     if snapshot_path:
         event_table.export_snapshot(spark, table_path, snapshot_path)
     ingested = pages.select("run_id").distinct()

@@ -1,10 +1,10 @@
 """The stored event table: a Parquet folder partitioned by ``run_id``.
 
-Appends go to the run's own partition.  Writing a run with dynamic partition
-overwrite replaces exactly that run's folder and leaves the others alone,
-so a retried or replayed run stores its rows once.  Snapshots are flat,
-unpartitioned exports of the ten event columns for readers that glob
-``*.parquet``.
+Every change goes through the table's manifest (``sources.manifest``): appends, runs that replace
+what they stored before, and compactions become visible in one step, so a reader sees the rows before
+or after a change, never a mix. Read the table with ``read_event_table``; files that no longer count
+stay in its folder until someone clears them. Snapshots are flat, unpartitioned exports of the ten
+event columns for readers that glob ``*.parquet``.
 
 Timestamps are written as ``TIMESTAMP_MICROS``, whose Parquet statistics
 let time filters skip row groups.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repo_activity.sources import manifest
 from repo_activity.sources.schema import (
     EVENT_COLUMNS,
     REPO_EVENTS,
@@ -50,8 +51,11 @@ def paths_overlap(spark: SparkSession, a: str, b: str) -> bool:
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with its declared schema; ``run_id`` from the folders."""
-    return spark.read.schema(REPO_EVENTS).parquet(path)
+    """The stored table with its declared schema; ``run_id`` from the folders.
+
+    The result stays what the table is now, whatever is written to it later.
+    """
+    return manifest.read(spark, path, REPO_EVENTS)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -104,7 +108,7 @@ def append_events(spark: SparkSession, path: str, batch: DataFrame,
                   run_id: int | None = None) -> None:
     """Append a batch to its run's partition, keeping duplicates."""
     _writer_settings(spark)
-    (conform_batch(batch, run_id).write.mode("append").partitionBy("run_id").parquet(path))
+    manifest.change(spark, path, conform_batch(batch, run_id), "run_id", lambda files, added: set())
 
 
 def replace_runs(spark: SparkSession, path: str, rows: DataFrame, without_rows: DataFrame | None = None) -> None:
@@ -132,21 +136,34 @@ def replace_runs(spark: SparkSession, path: str, rows: DataFrame, without_rows:
 
 
 def write_runs(spark: SparkSession, path: str, rows: DataFrame, without_rows: DataFrame | None = None) -> None:
-    """Store event rows of whole runs with ``replace_runs``; ``compact_event_table`` merges small files later."""
-    replace_runs(spark, path, rows.select(STORED_COLUMNS), without_rows)
+    """Store event rows of whole runs in place of all that these runs had; other runs are untouched.
+
+    ``without_rows`` names runs (``run_id``) that have no rows any more. A job that fails leaves the table as it was.
+    """
+    _writer_settings(spark)
+    empty = {f"run_id={r.run_id}" for r in without_rows.select("run_id").distinct().collect()} if without_rows is not None else set()
+
+    def replaced(files: set[str], added: set[str]) -> set[str]:
+        runs = empty | {file.split("/")[0] for file in added}
+        return {file for file in files if file.split("/")[0] in runs}
+
+    manifest.change(spark, path, rows.select(STORED_COLUMNS), "run_id", replaced)
 
 
 def export_snapshot(spark: SparkSession, table_path: str, dest: str) -> DataFrame:
     """Export the whole table as flat Parquet at ``dest``, replacing the last export.
 
-    ``run_id`` is not exported.  A destination overlapping the table is
-    rejected before anything is written, because overwriting it would
-    delete the input mid-read.
+    The new export is written beside the last one, to ``<dest>-spare``, and the two folders then change
+    places, so no reader finds half an export. The spare folder keeps the one before.  ``run_id`` is not
+    exported.  A destination overlapping the table is rejected before anything is written.
     """
-    if paths_overlap(spark, table_path, dest):
+    dest = dest.rstrip("/")
+    spare = f"{dest}-spare"
+    if paths_overlap(spark, table_path, dest) or paths_overlap(spark, table_path, spare):
         raise ValueError(f"export destination {dest!r} overlaps the table at {table_path!r}")
     _writer_settings(spark)
-    read_event_table(spark, table_path).select(EVENT_COLUMNS).write.mode("overwrite").parquet(dest)
+    read_event_table(spark, table_path).select(EVENT_COLUMNS).write.mode("overwrite").parquet(spare)
+    manifest.swap_folders(spark, spare, dest)
     return spark.read.schema(REPO_EVENTS).parquet(dest).select(EVENT_COLUMNS)
 
 
@@ -158,18 +175,17 @@ def compact_event_table(spark: SparkSession, path: str,
     ceil(rows / rows_per_file) file slots, and every row goes to the slot its
     content hashes to, so a run's rows spread over that many tasks (a huge
     run is not funnelled through one task) and leave as one file per slot.
-    Dynamic overwrite swaps each run's folder at commit.
+    Raises ``manifest.TableChanged``, with the table as the other writer left
+    it, when a run was replaced meanwhile; rows appended meanwhile are kept.
     """
     _writer_settings(spark)
     table = read_event_table(spark, path)
+    old = manifest.files_of(table)
     slots = (table.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
              .select("run_id", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
                      .alias("_slots")))
     slot = F.pmod(F.xxhash64(*STORED_COLUMNS), F.col("_slots"))
     spread = (table.join(slots, "run_id").withColumn("_slot", slot)
               .repartition("run_id", "_slot").drop("_slots", "_slot"))
-    (spread.select(STORED_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", rows_per_file)
-     .partitionBy("run_id").parquet(path))
+    manifest.change(spark, path, spread.select(STORED_COLUMNS), "run_id", lambda files, added: old, maxRecordsPerFile=rows_per_file)
     return read_event_table(spark, path)

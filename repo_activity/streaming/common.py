@@ -21,12 +21,12 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed feed pages as a stream, in the order the files landed."""
+    """Landed feed pages as a stream, in the order the files landed, each with its ``file``."""
     use_utc(spark)
     reader = spark.readStream.schema(FEED_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(path).select("*", F.col("_metadata.file_path").alias("file"))
 
 
 def run_available(writer) -> StreamingQuery:

@@ -7,17 +7,19 @@ every page of a finished run was fetched before the run's ``finished_at``,
 so a run is complete once a page fetched after its finish has arrived; runs
 still open when the stream ends are completed at the end.
 
-Each micro-batch lands its pages in a folder partitioned by run and batch
-(a replayed batch overwrites its own partitions), hands the pages of newly
-complete runs to the job's handler, and records its progress last: the
-newest fetch time and the runs still open.  Handlers write per-run
-partitions with dynamic overwrite, so a failure at any point is repaired by
-replaying the batch.
+Each micro-batch notes which landed files hold pages of which run, in an
+index with a folder for each run (a replayed batch overwrites its own
+entries). It hands the pages of newly complete runs to the job's handler,
+read from these runs' files alone, and records its progress last: the
+newest fetch time and the runs still open.  Pages are never copied, so
+landed files must stay until their run is stored.  Handlers replace what a
+run has, so a failure at any point is repaired by replaying the batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,6 @@ from repo_activity.sources.schema import FEED_PAGES, STORED_COLUMNS
 from repo_activity.streaming.common import overwrite_batch, previous_batch, run_available
 
 RunHandler = Callable[[DataFrame], None]
-LANDED = T.StructType(FEED_PAGES.fields + [T.StructField("batch_id", T.LongType())])
 MALFORMED = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("source_repo", T.StringType()),
     T.StructField("page", T.IntegerType()), T.StructField("position", T.IntegerType()),
@@ -51,16 +52,15 @@ class CompleteRuns:
     def __init__(self, spark: SparkSession, runs: DataFrame, work_dir: str, handler: RunHandler):
         self.spark = spark
         self.runs = runs.select("run_id", "finished_at")
-        self.landed = f"{work_dir}/landed"
+        self.index = f"{work_dir}/files"
         self.progress = f"{work_dir}/progress"
         self.handler = handler
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        pages = batch.select([f.name for f in FEED_PAGES.fields])
-        (pages.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id")
-         .parquet(self.landed))
-        seen = pages.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"))
+        landed = batch.groupBy("run_id", "file").agg(F.max("fetched_at").alias("fetched_at")).persist()
+        (landed.select("run_id", "file", F.lit(batch_id).cast("long").alias("batch_id")).coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(self.index))
+        seen = landed.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"))
         previous = previous_batch(self.spark, self.progress, batch_id)
         if previous is not None:
             seen = seen.unionByName(previous.select("run_id", "fetched_at"))
@@ -81,6 +81,7 @@ class CompleteRuns:
         progress = still_open.withColumn("fetched_at", F.lit(None).cast("timestamp")).unionByName(marker)
         overwrite_batch(progress, self.progress, batch_id)
         seen.unpersist()
+        landed.unpersist()
 
     def finish(self) -> None:
         """Release every landed run still open (the stream has ended)."""
@@ -95,9 +96,9 @@ class CompleteRuns:
     def _release(self, candidates: DataFrame) -> list[int]:
         run_ids = sorted({r[0] for r in candidates.collect()})
         if run_ids:
-            landed = self.spark.read.schema(LANDED).parquet(self.landed)
-            pages = landed.where(F.col("run_id").isin(run_ids)).select([f.name for f in FEED_PAGES.fields])
-            self.handler(pages)
+            entries = self.spark.read.schema("file string").parquet(*(f"{self.index}/run_id={run}" for run in run_ids))
+            files = [unquote(row.file) for row in entries.distinct().collect()]
+            self.handler(self.spark.read.schema(FEED_PAGES).parquet(*files).where(F.col("run_id").isin(run_ids)))
         return run_ids
 
 

@@ -7,13 +7,14 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from repo_activity.plans import catalog, ingest
 from repo_activity.session import use_utc
 from repo_activity.sources import event_table
 from repo_activity.sources.schema import FEED_PAGES
 from repo_activity.streaming import feed
-from repo_activity.streaming.common import page_stream
+from repo_activity.streaming.common import page_stream, run_available
 from tests.conftest import data_dir
 
 T = dt.datetime(2026, 11, 2, 8)
@@ -67,6 +68,17 @@ def test_a_stream_stopped_inside_a_run_ends_as_the_batch_does(spark, scratch):
     assert counts == [3, 0]
 
 
+def test_a_stream_reads_only_the_files_of_the_runs_it_releases(spark, scratch):
+    source, runs = f"{scratch}/landed pages", _runs(spark, 1, 2).withColumn("finished_at", F.lit(T) + F.make_dt_interval(secs=F.col("run_id")))
+    read = []
+    complete = feed.CompleteRuns(spark, runs, f"{scratch}/work", lambda pages: read.append((len(pages.inputFiles()), {r.run_id for r in pages.collect()})))
+    for i in range(4):  # each run lands two pages; the third fetch shows that run 1 has ended
+        page = _pages(spark, *[(i // 2 + 1, 1, i % 2 + 1, 200, GOOD)]).withColumn("fetched_at", F.lit(T) + F.make_dt_interval(secs=F.lit(i * 0.7)))
+        page.coalesce(1).write.mode("append").parquet(source)
+        run_available(page_stream(spark, source).writeStream.option("checkpointLocation", f"{scratch}/c").foreachBatch(complete))
+    assert read == [(2, {1}), (2, {2})]
+
+
 def test_streams_with_nothing_to_report_give_no_rows(spark, scratch):
     source, runs = f"{scratch}/pages", _runs(spark, 1)
     _pages(spark, (1, 1, 1, 200, GOOD)).write.parquet(source)
@@ -74,3 +86,18 @@ def test_streams_with_nothing_to_report_give_no_rows(spark, scratch):
     assert found.count() == 0
     health = feed.stream_run_health(spark, page_stream(spark, source), runs, f"{scratch}/health", f"{scratch}/w2")
     assert dict(health.dtypes)["run_id"] == "bigint" and health.count() == 1
+
+
+def test_a_strict_ingest_stores_all_or_nothing(spark, scratch):
+    table, quarantine, runs = f"{scratch}/events", f"{scratch}/quarantine", _runs(spark, 1, 2, 3)
+    good = _pages(spark, (1, 1, 1, 200, GOOD), (2, 1, 1, 200, GOOD))
+    assert ingest.ingest_run(spark, good, runs, table, quarantine_path=quarantine, strict=True).count() == 6
+    broken = _pages(spark, (1, 1, 1, 200, GOOD[:1]), (2, 1, 1, 200, BROKEN), (3, 1, 1, 200, GOOD))
+    with pytest.raises(Exception, match=r"malformed event \(bad_repo\) in run 2, acme/tool, page 1, position 3"):
+        ingest.ingest_run(spark, broken, runs, table, quarantine_path=quarantine, strict=True)
+    assert Counter(r.run_id for r in event_table.read_event_table(spark, table).collect()) == {1: 3, 2: 3}
+    assert spark.read.schema("reason string").parquet(quarantine).count() == 0
+    # An event beyond the budget is never read, so it stops nothing.
+    beyond = _pages(spark, (3, 1, 1, 200, GOOD)).union(
+        _pages(spark, (3, 1, 1, 200, BROKEN)).withColumn("source_rank", F.lit(1)).withColumn("source_repo", F.lit("acme/more")))
+    assert ingest.ingest_run(spark, beyond, runs, table, budget=3, strict=True).count() == 3

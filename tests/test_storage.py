@@ -7,9 +7,10 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from repo_activity.plans import keyed
-from repo_activity.sources import event_table
+from repo_activity.sources import event_table, manifest
 from repo_activity.sources.schema import EVENT_COLUMNS, REPO_EVENTS, STORED_COLUMNS
 from repo_activity.sources.tables import scan_parquet_glob
 
@@ -80,7 +81,7 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     spark.createDataFrame(rows, REPO_EVENTS).repartition(12).write.mode("append").partitionBy("run_id").parquet(path)
 
     def files(run):
-        return [f for f in os.listdir(f"{path}/run_id={run}") if f.endswith(".parquet")]
+        return [f for f in event_table.read_event_table(spark, path).inputFiles() if f"/run_id={run}/" in f]
 
     before = {run: len(files(run)) for run in (1, 2)}
     compacted = event_table.compact_event_table(spark, path, rows_per_file=1000)
@@ -121,3 +122,56 @@ def test_export_knows_its_table_in_every_spelling(spark, scratch):
                   f"{table}/inside", scratch):
         assert event_table.paths_overlap(spark, table, other), other
     assert not event_table.paths_overlap(spark, table, f"{scratch}/events2")
+
+
+def test_readers_see_the_rows_before_or_after_a_change(spark, scratch):
+    path = f"{scratch}/events"
+    event_table.create_event_table(spark, path)
+    before = event_table.read_event_table(spark, path)
+    event_table.append_events(spark, path, spark.createDataFrame(_rows(1, 3) + _rows(2, 3), REPO_EVENTS).repartition(3))
+    first = event_table.read_event_table(spark, path)
+    event_table.write_runs(spark, path, spark.createDataFrame(_rows(1, 5, start=20), REPO_EVENTS), spark.createDataFrame([(2,)], "run_id long"))
+    second = event_table.read_event_table(spark, path)
+    event_table.append_events(spark, path, spark.createDataFrame(_rows(1, 2, start=40), REPO_EVENTS))
+    third = event_table.compact_event_table(spark, path)
+    assert before.count() == 0 and _bag(first) == Counter(map(tuple, _rows(1, 3) + _rows(2, 3)))
+    assert _bag(second) == Counter(map(tuple, _rows(1, 5, start=20)))
+    assert _bag(third) == Counter(map(tuple, _rows(1, 5, start=20) + _rows(1, 2, start=40)))
+    assert len(third.inputFiles()) == 1 and len(manifest.unused_files(spark, path, REPO_EVENTS)) >= 5
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, scratch):
+    path = f"{scratch}/events"
+    event_table.append_events(spark, path, spark.createDataFrame(_rows(1, 3), REPO_EVENTS))
+    fails = F.when(F.col("id") == "7", F.raise_error(F.lit("stop"))).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="stop"):
+        event_table.write_runs(spark, path, spark.createDataFrame(_rows(1, 9), REPO_EVENTS).repartition(9).withColumn("id", fails))
+    assert _bag(event_table.read_event_table(spark, path)) == Counter(map(tuple, _rows(1, 3)))
+
+
+def test_writers_at_the_same_time(spark, scratch):
+    path = f"{scratch}/events"
+    event_table.append_events(spark, path, spark.createDataFrame(_rows(1, 3), REPO_EVENTS))
+    # Each removal rule runs after its writer's files are there; another writer publishes first.
+    other = iter([lambda: event_table.append_events(spark, path, spark.createDataFrame(_rows(2, 2), REPO_EVENTS))])
+
+    def late(files, added):
+        next(other, lambda: None)()
+        return {f for f in files if f.startswith("run_id=1/")}
+
+    manifest.change(spark, path, spark.createDataFrame(_rows(1, 4), REPO_EVENTS), "run_id", late)
+    assert _bag(event_table.read_event_table(spark, path)) == Counter(map(tuple, _rows(1, 4) + _rows(2, 2)))
+    gone = manifest.files_of(event_table.read_event_table(spark, path))
+    event_table.write_runs(spark, path, spark.createDataFrame(_rows(1, 1), REPO_EVENTS))
+    with pytest.raises(manifest.TableChanged):
+        manifest.change(spark, path, spark.createDataFrame(_rows(1, 9), REPO_EVENTS), "run_id", lambda files, added: gone)
+    assert _bag(event_table.read_event_table(spark, path)) == Counter(map(tuple, _rows(1, 1) + _rows(2, 2)))
+
+
+def test_whole_lists_start_anew(spark, scratch, monkeypatch):
+    monkeypatch.setattr(manifest, "WHOLE", 3)
+    path = f"{scratch}/events"
+    for i in range(8):
+        event_table.write_runs(spark, path, spark.createDataFrame(_rows(i % 4, i + 1), REPO_EVENTS))
+        runs = {r: n for r, n in [(k % 4, k + 1) for k in range(i + 1)]}
+        assert Counter(r.run_id for r in event_table.read_event_table(spark, path).collect()) == runs

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from repo_activity.operators import copies, dashboard
 from repo_activity.plans import catalog, ingest
+from repo_activity.sources import manifest
 from repo_activity.sources.schema import REPO_EVENTS
 from repo_activity.streaming import aggregates, dedup, feed, late, sessions
 from repo_activity.streaming.common import event_stream, page_stream
@@ -73,6 +74,20 @@ def test_dashboard_counts_survive_restart(spark, scratch):
     assert latest == [dashboard.latest_event_time(events).first()[0]]
 
 
+def test_dashboard_writes_follow_the_changed_keys(spark, scratch):
+    out, written = f"{scratch}/out", []
+    for i, keys in enumerate([400, 3, 2, 2]):  # made-up events of ever fewer repositories
+        rows = [(str(k), "PushEvent", f"acme/tool{k}", "u", "acme", T, None, None, None, T, i) for k in range(keys)]
+        spark.createDataFrame(rows, REPO_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        aggregates.stream_dashboard_counts(spark, event_stream(spark, f"{scratch}/src"), out, f"{scratch}/ck")
+        versions = manifest.read(spark, out, aggregates.VERSIONS).groupBy("version").count().collect()
+        written.append(sorted((r["count"] for r in versions), reverse=True))
+    # One key for each repository, and three that all events share.
+    assert written == [[403], [403, 6], [403, 6, 5], [403, 6]]
+    top = {r.key_text: r["count"] for r in aggregates.dashboard_view(spark, out, k=3).collect() if r.chart == "top_repos"}
+    assert top == {"acme/tool0": 4, "acme/tool1": 4, "acme/tool2": 2}
+
+
 def test_minutes_and_sliding_windows_equal_batch(spark, scratch):
     folder = data_dir("sf0.01")
     src = f"{scratch}/src"
