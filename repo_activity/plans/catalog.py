@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from repo_activity.operators import activity, approximate, budget, clusters, copies, dashboard
 from repo_activity.operators import events as ev
-from repo_activity.operators import feed, graph, timeseries
+from repo_activity.operators import feed, graph, history, timeseries, work_items
 from repo_activity.plans import health, ingest, keyed
 from repo_activity.plans import dashboard as refresh
 from repo_activity.session import new_work_dir, use_utc
@@ -195,6 +195,33 @@ def tag_release_gaps(spark, tables_dir):
     return copies.tag_release_gaps(_events(spark, tables_dir))
 
 
+# Histories.
+
+def release_activity(spark, tables_dir):
+    """Per tag: the pushes, closed pull requests and contributors since the repository's previous tag."""
+    return history.release_activity(_events(spark, tables_dir))
+
+
+def feed_coverage_gaps(spark, tables_dir):
+    """Per source and run: the events shared with the run before, and what may have been missed between them."""
+    return history.feed_coverage_gaps(_events(spark, tables_dir), read_table(spark, tables_dir, "feed_sources"))
+
+
+def actor_retention(spark, tables_dir):
+    """Per organisation and week: how many of that week's new actors are active in later weeks."""
+    return history.actor_retention(_events(spark, tables_dir))
+
+
+def issue_lifecycle(spark, tables_dir):
+    """When each issue and pull request was opened, reopened and closed, and how long it was open."""
+    return work_items.issue_lifecycle(_exploded(spark, tables_dir))
+
+
+def commit_log(spark, tables_dir):
+    """Each commit pushed to a repository once, with author, message and first push."""
+    return work_items.commit_log(_exploded(spark, tables_dir))
+
+
 # Time series.
 
 def rolling_hourly_counts(spark, tables_dir):

@@ -11,7 +11,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from repo_activity.operators import budget, events as ev, feed
+from repo_activity.operators import budget, events as ev, feed, work_items
 from repo_activity.plans import catalog, ingest
 from repo_activity.sources.schema import FEED_PAGES, FEED_RUNS
 from tests import feed_model as model
@@ -169,6 +169,14 @@ def test_record_budget_boundaries(spark, counts, admitted):
     assert all(r.admitted for r in budget.record_budget(df, None).collect())
 
 
+def _well_formed(folder):
+    """Raw events that no rule flags, each with its stored row."""
+    for kept in model.accepted(_rows(folder, "feed_pages")).values():
+        for page, _, event in model.events_of(kept):
+            if not model.malformed(event):
+                yield event, model.flatten(event, page["source_repo"], 0, None)
+
+
 def test_budget_rejects_zero(spark):
     df = spark.createDataFrame([(1, 0, "s", 1)], "run_id long, source_rank int, source_repo string, event_count long")
     with pytest.raises(ValueError):
@@ -244,3 +252,50 @@ def test_scan_feed_pages_filters_listed_sources(spark):
     assert {r.source_repo for r in pages.collect()} == {"phogam/vex-sdk"}
     plan = plan_text(pages)
     assert "PushedFilters" in plan and "phogam/vex-sdk" in plan
+
+
+def test_issue_lifecycle_matches_the_events(spark, folder):
+    steps = {}
+    for event, row in _well_formed(folder):
+        kind = {"IssuesEvent": "issue", "PullRequestEvent": "pull_request"}.get(row[1])
+        number = ((event.get("payload") or {}).get(kind) or {}).get("number") if kind else None
+        if row[6] in ("opened", "reopened", "closed") and row[5] and type(number) is int:
+            steps.setdefault((row[2], kind, number), []).append((row[5], row[6]))
+    want = {}
+    for key, found in steps.items():
+        at = lambda *actions: {t for t, action in found if action in actions}
+        opened, closed = min(at("opened"), default=None), max(at("closed"), default=None)
+        if closed and max(at("opened", "reopened"), default=closed) > closed:
+            closed = None
+        want[key] = (opened, closed, len(at("reopened")), (closed - opened) // dt.timedelta(seconds=1) if opened and closed else None)
+    got = catalog.issue_lifecycle(spark, data_dir(folder)).collect()
+    assert len(got) == len(want) > 5 and {tuple(r[:3]): tuple(r[3:]) for r in got} == want
+
+
+def test_commit_log_keeps_the_first_push_of_each_commit(spark, folder):
+    string = lambda x: x if isinstance(x, str) else None
+    last = lambda values: tuple((x is None, x.encode() if isinstance(x, str) else x or 0) for x in values)
+    want = {}
+    for event, row in _well_formed(folder):
+        commits = (event.get("payload") or {}).get("commits") if row[1] == "PushEvent" else None
+        for c in commits if isinstance(commits, list) else []:
+            if isinstance(c, dict) and isinstance(c.get("sha"), str):
+                author = c.get("author") if isinstance(c.get("author"), dict) else {}
+                values = (row[5], string(author.get("name")), string(author.get("email")), string(c.get("message")))
+                want[row[2], c["sha"]] = min(want.get((row[2], c["sha"]), values), values, key=last)
+    got = catalog.commit_log(spark, data_dir(folder)).collect()
+    assert len(got) == len(want) > 5 and {(r.repo, r.sha): tuple(r[2:]) for r in got} == want
+
+
+def test_odd_issue_and_commit_events(spark):
+    issue = lambda action, at, number="7", repo='{"name":"a/b"}': (
+        f'{{"type":"IssuesEvent","repo":{repo},"created_at":"2026-01-0{at}T00:00:00Z","payload":{{"action":"{action}","issue":{{"number":{number}}}}}}}')
+    push = lambda at, commits: f'{{"type":"PushEvent","created_at":"2026-01-0{at}T00:00:00Z","payload":{{"commits":{commits}}}}}'
+    rows = _events_df(spark, [issue("closed", 5), issue("opened", 2), issue("opened", 2), issue("reopened", 4), issue("reopened", 4), issue("closed", 3),
+                              issue("opened", 1, '"7"'), issue("opened", 1, "7.5"), issue("opened", 1, "null"), issue("labeled", 1), issue("opened", 6, "8"),
+                              issue("closed", 5, "8"), push(3, '[{"sha":"x","message":"b"},{"sha":"x"},{"sha":"x","message":"a","author":{"name":"n"}},{"sha":5},5]'),
+                              push(4, '[{"sha":"x","message":"a"}]'), push(4, '{"sha":"y"}'), push(4, "null")])
+    day = lambda d: dt.datetime(2026, 1, d)
+    found = sorted(map(tuple, work_items.issue_lifecycle(rows).collect()), key=lambda r: r[2])
+    assert found == [("a/b", "issue", 7, day(2), day(5), 1, 3 * 86400), ("a/b", "issue", 8, day(6), None, 0, None)]
+    assert list(map(tuple, work_items.commit_log(rows).collect())) == [("acme/tool", "x", day(3), "n", None, "a")]

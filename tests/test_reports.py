@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from repo_activity.operators import activity, copies, dashboard, timeseries
+from repo_activity.operators import activity, copies, dashboard, history, timeseries
 from repo_activity.plans import catalog
 from tests.conftest import data_dir
 
@@ -42,6 +42,9 @@ CASES = {
     "tag_release_gaps": (catalog.tag_release_gaps, copies.TAG_RELEASE_GAPS_SQL),
     "rolling_hourly_counts": (catalog.rolling_hourly_counts, timeseries.ROLLING_HOURLY_COUNTS_SQL),
     "hourly_spikes": (catalog.hourly_spikes, timeseries.HOURLY_SPIKES_SQL),
+    "release_activity": (catalog.release_activity, history.RELEASE_ACTIVITY_SQL),
+    "feed_coverage_gaps": (catalog.feed_coverage_gaps, history.FEED_COVERAGE_GAPS_SQL),
+    "actor_retention": (catalog.actor_retention, history.ACTOR_RETENTION_SQL),
     "minute_gap_fill": (catalog.minute_gap_fill, timeseries.MINUTE_GAP_FILL_SQL),
 }
 ORDERED = {"event_type_counts", "top_orgs", "top_repos", "ref_type_counts", "events_per_minute",
