@@ -112,9 +112,7 @@ def parse_org(spark, tables_dir):
 
 def dashboard_refresh(spark, tables_dir):
     """All six dashboard results from one scan, written together as one set."""
-    events = _events(spark, tables_dir)
-    dest = new_work_dir(spark, "dashboard")
-    return refresh.dashboard_refresh(spark, events, dest, default_as_of(events))
+    return refresh.dashboard_refresh(spark, _events(spark, tables_dir), new_work_dir(spark, "dashboard"))
 
 
 # Activity reports.

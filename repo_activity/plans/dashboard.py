@@ -21,11 +21,19 @@ from repo_activity.session import shared_dir
 REFRESH_COLUMNS = ["chart", "key_text", "minute", "count", "latest_event_time"]
 
 
-def dashboard_results(events: DataFrame, as_of, lookback: dt.timedelta = DEFAULT_LOOKBACK,
+def dashboard_results(events: DataFrame, as_of=None, lookback: dt.timedelta = DEFAULT_LOOKBACK,
                       k: int = DEFAULT_K) -> DataFrame:
-    """The six results as one tagged DataFrame (unused columns NULL)."""
-    cutoff = as_timestamp(as_of) - F.make_dt_interval(secs=F.lit(lookback.total_seconds()))
-    recent = F.col("created_at").isNotNull() & (F.col("created_at") >= cutoff)
+    """The six results as one tagged DataFrame (unused columns NULL).
+
+    Without ``as_of``, the events per minute end at the minute of the newest stored row. The same scan
+    finds it: all minutes are counted, and those before the window are cut afterwards.
+    """
+    back = F.make_dt_interval(secs=F.lit(lookback.total_seconds()))
+    recent = F.col("created_at").isNotNull()
+    if as_of is not None:
+        recent &= F.col("created_at") >= as_timestamp(as_of) - back
+    elif lookback % dt.timedelta(minutes=1):
+        raise ValueError("without as_of, the lookback must be whole minutes")
     null_text = F.lit(None).cast("string")
     null_ts = F.lit(None).cast("timestamp")
     def key(chart_name, text, minute, use):
@@ -41,14 +49,15 @@ def dashboard_results(events: DataFrame, as_of, lookback: dt.timedelta = DEFAULT
             F.coalesce(recent, F.lit(False))),
         key("latest", null_text, null_ts, F.lit(True)),
     )
-    expanded = (events.select("created_at", F.inline(keys))
+    expanded = (events.select("created_at", "inserted_at", F.inline(keys))
                 .where("use").drop("use"))
     # The aggregate holds one row per chart key, far fewer than the input.  It
     # is checkpointed so that the six cuts below read it, not the table: left
     # lazy, the optimizer would push each cut's filter into its own scan.
     shared_dir(events.sparkSession)
     agg = expanded.groupBy("chart", "key_text", "minute").agg(
-        F.count(F.lit(1)).alias("count"), F.max("created_at").alias("latest_event_time")).checkpoint()
+        F.count(F.lit(1)).alias("count"), F.max("created_at").alias("latest_event_time"),
+        F.max("inserted_at").alias("stored")).checkpoint()
 
     def chart(name: str) -> DataFrame:
         return agg.where(F.col("chart") == name)
@@ -56,8 +65,11 @@ def dashboard_results(events: DataFrame, as_of, lookback: dt.timedelta = DEFAULT
     def top(name: str) -> DataFrame:
         return chart(name).orderBy(F.col("count").desc(), F.col("key_text").asc_nulls_last()).limit(k)
 
-    parts = [chart("event_types"), top("top_orgs"), chart("ref_types"), top("top_repos"),
-             chart("events_per_minute")]
+    minutes = chart("events_per_minute")
+    if as_of is None:
+        newest = chart("latest").select(F.unix_micros(F.date_trunc("minute", F.max("stored")))).first()[0]
+        minutes = minutes.where(F.col("minute") >= F.timestamp_micros(F.lit(newest)) - back)
+    parts = [chart("event_types"), top("top_orgs"), chart("ref_types"), top("top_repos"), minutes]
     out = None
     for p in parts:
         p = p.select("chart", "key_text", "minute", "count", null_ts.alias("latest_event_time"))
@@ -69,7 +81,7 @@ def dashboard_results(events: DataFrame, as_of, lookback: dt.timedelta = DEFAULT
     return out.unionByName(latest)
 
 
-def dashboard_refresh(spark: SparkSession, events: DataFrame, dest: str, as_of,
+def dashboard_refresh(spark: SparkSession, events: DataFrame, dest: str, as_of=None,
                       lookback: dt.timedelta = DEFAULT_LOOKBACK, k: int = DEFAULT_K) -> DataFrame:
     """Compute the six results and publish them together at ``dest``."""
     dashboard_results(events, as_of, lookback, k).write.mode("overwrite").parquet(dest)

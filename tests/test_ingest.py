@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from repo_activity.plans import catalog, ingest
+from repo_activity.plans import catalog, cycle, ingest
 from repo_activity.session import use_utc
 from repo_activity.sources import event_table
 from repo_activity.sources.schema import FEED_PAGES
@@ -101,3 +101,20 @@ def test_a_strict_ingest_stores_all_or_nothing(spark, scratch):
     beyond = _pages(spark, (3, 1, 1, 200, GOOD)).union(
         _pages(spark, (3, 1, 1, 200, BROKEN)).withColumn("source_rank", F.lit(1)).withColumn("source_repo", F.lit("acme/more")))
     assert ingest.ingest_run(spark, beyond, runs, table, budget=3, strict=True).count() == 3
+
+
+def test_a_cycle_ends_the_same_when_it_runs_again(spark, scratch):
+    runs = _runs(spark, 1, 2).withColumn("started_at", F.lit(T) + F.make_dt_interval(days=F.col("run_id").cast("int"), secs=F.lit(7.5)))
+    at = lambda seconds: f"2026-11-02T08:00:{seconds:02d}Z"
+    events = [{"id": str(i), "type": "PushEvent", "created_at": at(s), "repo": {"name": "acme/tool"}} for i, s in enumerate((7, 8, 9))]
+    old = _pages(spark, (1, 1, 1, 200, events), (2, 1, 1, 200, GOOD))
+    ingest.ingest_run(spark, old, runs, f"{scratch}/events")
+    new = _pages(spark, (2, 1, 1, 200, events[:1]))
+    results = [sorted(map(str, cycle.ingest_to_dashboard(spark, new, runs, f"{scratch}/events", f"{scratch}/snapshot", f"{scratch}/results").collect()))
+               for _ in range(2)]
+    assert results[0] == results[1]
+    rows = spark.read.parquet(f"{scratch}/results").collect()
+    assert {r.key_text: r["count"] for r in rows if r.chart == "top_repos"} == {"acme/tool": 4}
+    # The window opens two days before the newest stored row, in the middle of the minute.
+    assert [(r.minute, r["count"]) for r in rows if r.chart == "events_per_minute"] == [(T, 2)]
+    assert spark.read.parquet(f"{scratch}/snapshot").count() == 4

@@ -7,6 +7,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from repo_activity.plans import catalog, ingest
 from repo_activity.plans import dashboard as refresh
@@ -25,6 +26,7 @@ BATCH_JOBS = [
     "duplicate_event_report", "tag_release_gaps", "rolling_hourly_counts", "hourly_spikes",
     "approx_distinct_actors", "approx_lag_quantiles", "classify_pages", "accepted_pages",
     "explode_pages", "malformed_events", "flatten_events", "run_health_report",
+    "release_activity", "feed_coverage_gaps", "actor_retention", "issue_lifecycle", "commit_log",
     "source_starvation", "raw_event_keys", "repo_mismatch_by_source",
 ]
 
@@ -79,6 +81,13 @@ def test_dashboard_refresh_scans_once(spark):
     assert tree.count("Scan parquet") == 0
 
 
+def test_dashboard_refresh_reads_each_row_once(spark, scratch):
+    events, read = catalog._events(spark, data_dir("sf0.01")).limit(500), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: read.add(1) or True, "boolean").asNondeterministic()
+    refresh.dashboard_refresh(spark, events.where(counted("run_id")), f"{scratch}/results").count()
+    assert read.value == 500
+
+
 @pytest.mark.parametrize("name", ["accepted_pages", "source_event_counts", "running_total", "record_budget",
                                   "source_starvation", "run_health_report"])
 def test_counts_shuffle_no_bodies(spark, name):
