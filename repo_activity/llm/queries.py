@@ -78,7 +78,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's component of documents that share 90 percent of their three-word shingles."""
-    return set_join.link_documents(table(spark, tables_dir, "documents"), n=3, percent=90).drop("class")
+    return set_join.link_documents(table(spark, tables_dir, "documents"), n=3, percent=90).drop("class", "row", "stands")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ from repo_activity.operators.graph import connected_components
 #: between small and large sets.
 SCAN_COST = 8
 SKETCH_WORDS = 8
+#: Text bytes whose sets a worker makes at a time.
+SET_BYTES = 1 << 20
 #: The sizes of a band differ by this factor at most.
 BAND = 1.5
 
@@ -136,7 +138,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in steps([whole]):
+            for batch in steps([whole], most=SET_BYTES):
                 keep = []
                 for x, y in zip(text_sets(batch["text"], n), text_sets(batch["other"], n)):
                     both = len(np.intersect1d(x, y, assume_unique=True))
@@ -150,12 +152,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
 
 def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Each document's near-duplicate component: doc_id, n_shingles, component_id (the smallest doc_id that
-    links reach, its own included), class (equal for equal sets, null for an empty set)."""
+    links reach, its own included), class (equal for equal sets, null for an empty set), row (``rows.row_key``) and stands (for
+    one row of each component, the first by doc_id and row, and for each row with an empty set)."""
     rows = keyed(docs)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = Keys(percent)
-        for batch in steps(batches):
+        for batch in steps(batches, most=SET_BYTES):
             sets = list(text_sets(batch["text"], n))
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], batch["row"], pa.array([len(s) for s in sets], pa.int64()),
@@ -194,8 +197,10 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     more = _verified(pairs, texts, n, percent)
 
     whole = connected_components(links.union(more)).withColumnsRenamed({"node": "class"})
-    joined = (measured.select("class", "doc_id", "n").join(whole, "class", "left")
+    joined = (measured.select("class", "doc_id", "row", "n").join(whole, "class", "left")
               .withColumn("component", F.coalesce("component", "class")))
-    smallest = joined.where("class is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    smallest = joined.where("class is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(place).alias("first"))
     return joined.join(smallest, "component", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "class")
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "class", "row",
+        F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("stands"))

@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from repo_activity.llm import hard_negatives, packing, token_alignment
 
 MODELS = Path(os.environ["TOKENIZER_DIR"])
@@ -154,3 +155,11 @@ def test_intervals_hold_the_scores():
     middle, width = block.intervals(vectors[150:])
     assert (np.abs(middle - vectors[150:] @ vectors.T) <= width).all()
     assert width.mean() < 0.2 * np.linalg.norm(vectors[150]) ** 2
+
+
+def test_near_duplicates_that_share_a_number_are_told_apart(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(1, first), (5, first), (5, second), (5, second), (6, second + " c"), (None, first), (7, None), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, first), (5, second), (7, None), (8, None)])
