@@ -23,10 +23,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest number of each group of near duplicates."""
-    linked = set_join.link_documents(docs, n=5, percent=80)
-    spare = linked.where("doc_id != component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    """Keeps the document with the smallest number of each group of near duplicates. Documents that share a number are told apart."""
+    spare = set_join.link_documents(docs, n=5, percent=80).where("NOT stands").select("row").distinct()
+    return docs.withColumn("row", row_key()).join(spare, "row", "left_anti").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
