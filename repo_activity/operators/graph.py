@@ -95,6 +95,7 @@ def repo_rank(events: DataFrame, damping: float = DAMPING,
         return repos.select("repo", F.lit(0.0).alias("rank"))
     ranks = repos.select("repo", "deg", "weight", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(F.col("weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    change = float("inf")
     while True:
         share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
         per_actor = (edges.join(ranks.select("repo", share.alias("s")), "repo")
@@ -113,6 +114,8 @@ def repo_rank(events: DataFrame, damping: float = DAMPING,
                             F.sum(F.when(F.col("weight") == 0, F.col("rank"))).alias("dangling")).first()
         ranks = updated.drop("_delta")
         dangling = stats["dangling"] or 0.0
-        if (stats["delta"] or 0.0) < tolerance:
+        # Each round shrinks the change, until only the rounding of large sums is left.
+        before, change = change, stats["delta"] or 0.0
+        if change < tolerance or change >= before:
             break
     return ranks.select("repo", "rank")

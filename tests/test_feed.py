@@ -299,3 +299,44 @@ def test_odd_issue_and_commit_events(spark):
     found = sorted(map(tuple, work_items.issue_lifecycle(rows).collect()), key=lambda r: r[2])
     assert found == [("a/b", "issue", 7, day(2), day(5), 1, 3 * 86400), ("a/b", "issue", 8, day(6), None, 0, None)]
     assert list(map(tuple, work_items.commit_log(rows).collect())) == [("acme/tool", "x", day(3), "n", None, "a")]
+
+
+def test_counts_of_pages_and_sources_match_model(spark, folder):
+    pages = _rows(folder, "feed_pages")
+    where = data_dir(folder)
+    outcomes = {}
+    for p in pages:
+        key = p["source_repo"], model.outcome(p["status"], p["rate_limit_reset"], p["poll_interval"], p["body"])
+        outcomes.setdefault(key, []).append(p["run_id"])
+    got = {(r.source_repo, r.outcome): (r.pages, r.runs) for r in catalog.page_outcome_counts(spark, where).collect()}
+    assert got == {k: (len(v), len(set(v))) for k, v in outcomes.items()}
+
+    ranks = {(p["run_id"], p["source_repo"]): p["source_rank"] for p in pages}
+    counts = {(run, ranks[run, source], source): sum(len(json.loads(p["body"])) for p in kept)
+              for (run, source), kept in model.accepted(pages).items()}
+    before = {k: sum(n for o, n in counts.items() if o[0] == k[0] and o[1] < k[1]) for k in counts}
+    got = {(r.run_id, r.source_rank, r.source_repo): (r.event_count, r.running_total) for r in catalog.running_total(spark, where).collect()}
+    assert got == {k: (n, before[k] + n) for k, n in counts.items()}
+
+    want = {}
+    for s in _rows(folder, "feed_sources"):
+        mine = {k: n for k, n in counts.items() if k[1:] == (s["source_rank"], s["source_repo"])}
+        admitted = [n for k, n in mine.items() if before[k] < 300]
+        want[s["source_repo"]] = (len(mine), len(admitted), sum(mine.values()), sum(admitted))
+    got = {r.source_repo: tuple(r)[2:] for r in catalog.source_starvation(spark, where).collect()}
+    assert got == want
+
+
+def test_parts_of_flattened_events_match_model(spark, folder):
+    pages, where = _rows(folder, "feed_pages"), data_dir(folder)
+    started = {r["run_id"]: r["started_at"] for r in _rows(folder, "feed_runs")}
+    found = [(p, at, e) for kept in model.accepted(pages).values() for p, at, e in model.events_of(kept)]
+    keys = Counter(k for *_, e in found if isinstance(e, dict) for k in e)
+    assert {r.key: r.events for r in catalog.raw_event_keys(spark, where).collect()} == keys
+    rows = [((p["run_id"], p["source_repo"], p["page"], at), model.flatten(e, p["source_repo"], p["run_id"], started.get(p["run_id"])))
+            for p, at, e in found if not model.malformed(e)]
+    assert Counter(map(tuple, catalog.repo_fallback(spark, where).collect())) == Counter((*k, r[2]) for k, r in rows)
+    assert Counter(map(tuple, catalog.stamp_inserted_at(spark, where).collect())) == Counter((*k, r[9]) for k, r in rows)
+    assert Counter(map(tuple, catalog.conform_types(spark, where).collect())) == Counter(r for _, r in rows)
+    differ = Counter((k[1], r[2]) for k, r in rows if r[2] != k[1])
+    assert {(r.source_repo, r.repo): r.events for r in catalog.repo_mismatch_by_source(spark, where).collect()} == differ
