@@ -12,7 +12,8 @@ import pandas as pd
 import pytest
 
 from repo_activity.operators import budget, events as ev, feed, work_items
-from repo_activity.plans import catalog, ingest
+from repo_activity.plans import catalog, ingest, recovery
+from repo_activity.sources import event_table
 from repo_activity.sources.schema import FEED_PAGES, FEED_RUNS
 from tests import feed_model as model
 from tests.conftest import data_dir, plan_text
@@ -340,3 +341,31 @@ def test_parts_of_flattened_events_match_model(spark, folder):
     assert Counter(map(tuple, catalog.conform_types(spark, where).collect())) == Counter(r for _, r in rows)
     differ = Counter((k[1], r[2]) for k, r in rows if r[2] != k[1])
     assert {(r.source_repo, r.repo): r.events for r in catalog.repo_mismatch_by_source(spark, where).collect()} == differ
+
+
+def test_lost_events_match_model_and_are_found_once(spark, folder, scratch):
+    pages, runs, where = _rows(folder, "feed_pages"), _rows(folder, "feed_runs"), data_dir(folder)
+    known = {r["id"] for r in _rows(folder, "repo_events")} | {r[0] for r in model.ingest(pages, runs)}
+    accepted = model.accepted(pages)
+    kept = {(run, source, p["attempt"], p["page"]) for (run, source), own in accepted.items() for p in own}
+    ranks = {(p["run_id"], p["source_repo"]): p["source_rank"] for p in pages}
+    counts = {(run, ranks[run, source]): sum(len(json.loads(p["body"])) for p in own) for (run, source), own in accepted.items()}
+    started = {r["run_id"]: r["started_at"] for r in runs}
+    want = {}
+    for p in sorted(pages, key=lambda p: (p["fetched_at"], p["run_id"], p["source_rank"], p["attempt"], p["page"])):
+        if model.outcome(p["status"], p["rate_limit_reset"], p["poll_interval"], p["body"]) in ("ok", "ok_last"):
+            before = sum(n for (run, rank), n in counts.items() if run == p["run_id"] and rank < p["source_rank"])
+            why = "paging" if (p["run_id"], p["source_repo"], p["attempt"], p["page"]) not in kept else "budget" if before >= 300 else "stop"
+            for event in json.loads(p["body"]):
+                if not model.malformed(event):
+                    row = model.flatten(event, p["source_repo"], p["run_id"], started.get(p["run_id"]))
+                    if row[0] is not None and row[0] not in known:
+                        want.setdefault(row[0], (*row, why))
+    table = f"{scratch}/events"
+    stored = catalog._events(spark, where)
+    event_table.append_events(spark, table, stored)
+    ingested = catalog._pages(spark, where), catalog._runs(spark, where)
+    got = recovery.recover_lost_events(spark, table, *ingested)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want.values(), key=str) and len(want) > 20
+    assert event_table.read_event_table(spark, table).count() == stored.count() + len(want)
+    assert recovery.recover_lost_events(spark, table, *ingested).count() == 0
