@@ -139,9 +139,11 @@ def _token_pair(byte_model: str, piece_model: bytes) -> TokenPair:
 
 
 def align_blocks(docs: DataFrame, byte_model: str, piece_model: bytes) -> DataFrame:
-    """Aligned documents in blocks of BLOCK_BYTES of text, or one long text: block, docs (their measures), a, b and n (the block's pairs of ids and how often
-    each is linked), and links (of all links in order, the place of their pair; compressed, as they
-    outweigh all else)."""
+    """Aligned documents in blocks of BLOCK_BYTES of text, or one long text.
+
+    Columns: block; docs, their measures; a, b and n, the block's pairs of ids and how often each is linked; links, the place of
+    each link's pair, in order. Links are compressed, as they outweigh all else.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _token_pair(byte_model, piece_model)
