@@ -74,6 +74,17 @@ def ngrams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
     return out, ends
 
 
+def long_ngrams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ngrams, with other hashes, in a time that doesn't grow with n."""
+    counts = np.maximum(np.diff(offsets) - (n - 1), 0)
+    ends = np.r_[0, np.cumsum(counts)]
+    at = np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], counts)
+    powers, inverse = np.full((2, len(words) + 1), [[_BASE], [np.uint64(pow(int(_BASE), -1, 1 << 64))]], np.uint64)
+    powers[0] = inverse[0] = 1
+    totals = np.r_[np.uint64(0), np.cumsum(words * np.multiply.accumulate(powers)[:-1], dtype=np.uint64)]
+    return mix((totals[at + n] - totals[at]) * np.multiply.accumulate(inverse)[at]), ends
+
+
 def steps(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches into slices of at most ``most`` bytes of text each, or one long text."""
     for batch in batches:

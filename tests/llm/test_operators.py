@@ -232,6 +232,20 @@ def test_passages_that_other_documents_quote_in_part(spark):
     assert [{r.doc_id - first, r.source_doc_id - first} for r in got] == [{2, 3}]
 
 
+def test_passages_whose_other_documents_all_hold_parts(spark):
+    shared = prose(24, 60)
+    parts = [shared[:35], shared[25:], shared, shared[:35], shared[25:], shared]  # in the order of their rows
+    texts = [" ".join(prose(400 + i, 40) + p + prose(500 + i, 40)) for i, p in enumerate(parts)]
+    numbered = spark.createDataFrame([(i * 1000 + k, t) for i, t in enumerate(texts) for k in range(40)], "doc_id long, text string")
+    rows = []
+    for r in numbered.orderBy(F.xxhash64("doc_id", "text")).collect():  # numbers that give the documents this order
+        if len(rows) < len(texts) and r.text == texts[len(rows)]:
+            rows.append((r.doc_id, r.text))
+    got = passages.find_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [{r.doc_id // 1000, r.source_doc_id // 1000} for r in got] == [{2, 5}]
+    assert 58 <= got[0].end_word - got[0].start_word <= 62
+
+
 def test_passages_with_many_edits(spark):
     kinds, each = (10, 8, 6, 5), 40
     rows = []
