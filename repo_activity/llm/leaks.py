@@ -7,8 +7,8 @@ corpus has them: an edited copy may have no other seeds than those of a thousand
 pair of place and item is aligned once, with the Smith-Waterman recurrence over words. The score is
 the best local alignment over that of the whole item with itself.
 
-Defined cases: null and empty texts and items match nothing. An item shorter than a seed is one
-seed. Documents without doc_id, and rows that repeat, are searched like others; each document and
+Defined cases: null and empty texts and items match nothing, and neither do items shorter than a
+seed: so few words stand in many clean texts. Documents without doc_id, and rows that repeat, are searched like others; each document and
 item give one row at most.
 """
 
