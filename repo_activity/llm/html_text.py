@@ -32,7 +32,7 @@ from repo_activity.llm.words import steps
 CONTAINERS = frozenset("html body main article section div table tbody tr td th ul ol dl nav header footer aside form".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption br hr address caption thead tfoot summary details".split())
 #: Never part of a text, whatever stands around them.
-LEFT_OUT = frozenset("head nav header footer aside form button select template iframe object svg dialog menu".split())
+LEFT_OUT = frozenset("head nav header footer aside button select template iframe object svg dialog menu".split())
 #: What is inside these is no markup.
 RAW = frozenset("script style noscript textarea title".split())
 #: Whole names in a class, id or role that mark what isn't the article. Names such as has-sidebar or
@@ -73,7 +73,7 @@ class Page:
 
 @dataclass
 class Aside:
-    """An element named as no part of the article, and the page's counts of prose and of main elements before it."""
+    """A form or an element named as no part of the article, and the page's counts of prose and of main elements before it."""
 
     at: int
     apart: bool
@@ -84,7 +84,7 @@ class Aside:
 def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
     """The blocks of text of a page, without what is never part of it, and its containers.
 
-    An element named like a sidebar or a notice stays if it holds all article and main elements of the page or, on a
+    A form, or an element named like a sidebar or a notice, stays if it holds all article and main elements of the page or, on a
     page without them, most of its prose; the page is then read again with such elements, by their places, ``shown``.
     """
     page, parts = Page(), []
@@ -156,12 +156,13 @@ def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
                 continue
             names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(m[3])}
             marks = [] if tag in ("html", "body", "main", "article") else [n for n in " ".join(names.values()).lower().split() if ASIDE.fullmatch(n)]
+            named = marks or tag == "form"
             if tag in LEFT_OUT or left_out:
                 stack.append((tag, None))
                 hidden += 1
                 left_out += 1
-            elif hidden or marks and m.start() not in shown:
-                stack.append((tag, Aside(m.start(), not marks or any(map(APART.search, marks)), prose, mains)))
+            elif hidden or named and m.start() not in shown:
+                stack.append((tag, Aside(m.start(), not named or any(map(APART.search, marks)), prose, mains)))
                 hidden += 1
                 mains += tag in ("main", "article")
             else:

@@ -300,6 +300,15 @@ def test_articles_in_containers_named_after_their_sidebar():
     assert body_text(f'<div class="post">{article}</div><div class="comments"><div class="widget"><article>{article * 3}</article></div></div>') == text.strip()
 
 
+def test_articles_inside_a_form():
+    text = "Some words of an article. " * 20
+    form = "<form><p>Your name</p><select><option>one</option></select><button>Send</button></form>"
+    assert body_text(f"<form><div><p>{text}</p></div><select><option>one</option></select></form>") == text.strip()
+    assert body_text(f"<form><article><p>{text}</p></article></form><p>Imprint</p>") == text.strip()
+    assert body_text(f"<div><p>{text}</p>{form}</div>") == text.strip()
+    assert body_text(f"<article><p>{text}</p>{form}</article>") == text.strip()
+
+
 def test_articles_stay_whole_around_their_longest_part():
     lead, rest = "A lead of some words. " * 15, "The rest of the article. " * 60
     whole = f"Head {lead}{rest}".strip()
