@@ -96,8 +96,9 @@ class CompleteRuns:
     def _release(self, candidates: DataFrame) -> list[int]:
         run_ids = sorted({r[0] for r in candidates.collect()})
         if run_ids:
-            entries = self.spark.read.schema("file string").parquet(*(f"{self.index}/run_id={run}" for run in run_ids))
-            files = [unquote(row.file) for row in entries.distinct().collect()]
+            entries = (self.spark.read.schema("file string").option("basePath", self.index)
+                       .parquet(*(f"{self.index}/run_id={run}" for run in run_ids)))
+            files = [unquote(row.file) for row in entries.select("file").distinct().collect()]
             self.handler(self.spark.read.schema(FEED_PAGES).parquet(*files).where(F.col("run_id").isin(run_ids)))
         return run_ids
 

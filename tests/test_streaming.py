@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from repo_activity.operators import copies, dashboard
 from repo_activity.plans import catalog, ingest
 from repo_activity.sources import manifest
-from repo_activity.sources.schema import REPO_EVENTS
+from repo_activity.sources.schema import FEED_PAGES, REPO_EVENTS
 from repo_activity.streaming import aggregates, dedup, feed, late, sessions
 from repo_activity.streaming.common import event_stream, page_stream
 from tests.conftest import data_dir
@@ -252,6 +252,18 @@ def test_ingest_stream_equals_batch_ingest_after_restart(spark, scratch):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
+def test_runs_that_complete_together_are_released_together(spark, scratch):
+    """Made-up pages of three runs; the third one's page shows that the first two have ended."""
+    hours = [T + dt.timedelta(hours=i) for i in range(3)]
+    pages = [(i, 0, "acme/tool", 1, page, 200, None, None, "[]", at) for i, at in enumerate(hours) for page in (1, 2)]
+    spark.createDataFrame(pages, FEED_PAGES).coalesce(1).write.parquet(f"{scratch}/src")
+    runs = spark.createDataFrame([(i, at, at + dt.timedelta(minutes=5)) for i, at in enumerate(hours)], "run_id long, started_at timestamp, finished_at timestamp")
+    released = []
+    feed.run_page_stream(spark, page_stream(spark, f"{scratch}/src"), runs, f"{scratch}/work",
+                         lambda pages: released.append(sorted((r.run_id, r.page) for r in pages.collect())))
+    assert released == [[(0, 1), (0, 2), (1, 1), (1, 2)], [(2, 1), (2, 2)]]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_watermark_on_tables_matches_model(spark, scratch, folder):
     events = catalog._events(spark, data_dir(folder))
