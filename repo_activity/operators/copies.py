@@ -55,12 +55,17 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
 
     A version is a distinct tuple of the event fields; NULLs compare equal.
     """
-    version = F.struct(*COPY_TIE_COLUMNS)
-    return (events.where(F.col("id").isNotNull()).groupBy("id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("run_id").alias("runs"),
-                 F.min("inserted_at").alias("first_inserted_at"),
-                 F.max("inserted_at").alias("last_inserted_at"),
-                 F.countDistinct(version).alias("versions"))
+    # Dealt by id first: a task then holds its share of the ids, not all that one large file unpacks to.
+    versions = (events.where(F.col("id").isNotNull()).repartition("id").groupBy("id", *COPY_TIE_COLUMNS)
+                .agg(F.count(F.lit(1)).alias("copies"), F.collect_set("run_id").alias("runs"),
+                     F.min("inserted_at").alias("first_inserted_at"),
+                     F.max("inserted_at").alias("last_inserted_at")))
+    return (versions.groupBy("id")
+            .agg(F.sum("copies").alias("copies"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).cast("long").alias("runs"),
+                 F.min("first_inserted_at").alias("first_inserted_at"),
+                 F.max("last_inserted_at").alias("last_inserted_at"),
+                 F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") >= 2))
 
 

@@ -9,8 +9,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from repo_activity.operators import copies
 from repo_activity.plans import catalog, ingest
 from repo_activity.plans import dashboard as refresh
+from repo_activity.sources.schema import REPO_EVENTS
 from tests.conftest import data_dir, plan_text
 
 def _tree(plan: str) -> str:
@@ -94,3 +96,15 @@ def test_counts_shuffle_no_bodies(spark, name):
     plan = plan_text(getattr(catalog, name)(spark, data_dir("sf0.01")))
     moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan)
     assert moved and not any(re.search(r"\b_?(body|trimmed)#", columns) for columns in moved)
+
+
+def test_duplicate_report_deals_rows_by_id_before_it_groups_them(spark):
+    at = dt.datetime(2026, 11, 2)
+    rows = [("7", "PushEvent", "acme/tool", None, "acme", at, None, None, None, at, 1)] * 2  # made-up events
+    rows += [("7", "PushEvent", "acme/tool", "ann", "acme", at, None, None, None, at, run) for run in (1, 2)]
+    report = copies.duplicate_event_report(spark.createDataFrame([*rows, ("8", *rows[0][1:]), (None, *rows[0][1:])], REPO_EVENTS))
+    assert [tuple(r) for r in report.collect()] == [("7", 4, 2, at, at, 2)]
+    plan = plan_text(copies.duplicate_event_report(catalog._events(spark, data_dir("sf0.01"))))
+    tree = _tree(plan)
+    assert "Expand" not in tree and len(re.findall(r"(?<!Broadcast)Exchange \(", tree)) == 1
+    assert "Aggregate" not in tree[tree.index("Exchange ("):]
