@@ -232,9 +232,10 @@ def test_passages_that_other_documents_quote_in_part(spark):
     assert [{r.doc_id - first, r.source_doc_id - first} for r in got] == [{2, 3}]
 
 
-def test_passages_whose_other_documents_all_hold_parts(spark):
-    shared = prose(24, 60)
-    parts = [shared[:35], shared[25:], shared, shared[:35], shared[25:], shared]  # in the order of their rows
+@pytest.mark.parametrize("size, most", [(60, 35), (58, 47)])  # the longer parts hold all seeds of the passage between them
+def test_passages_whose_other_documents_all_hold_parts(spark, size, most):
+    shared = prose(24, size)
+    parts = [shared[:most], shared[-most:], shared, shared[:most], shared[-most:], shared]  # in the order of their rows
     texts = [" ".join(prose(400 + i, 40) + p + prose(500 + i, 40)) for i, p in enumerate(parts)]
     numbered = spark.createDataFrame([(i * 1000 + k, t) for i, t in enumerate(texts) for k in range(40)], "doc_id long, text string")
     rows = []
@@ -243,7 +244,7 @@ def test_passages_whose_other_documents_all_hold_parts(spark):
             rows.append((r.doc_id, r.text))
     got = passages.find_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [{r.doc_id // 1000, r.source_doc_id // 1000} for r in got] == [{2, 5}]
-    assert 58 <= got[0].end_word - got[0].start_word <= 62
+    assert size - 2 <= got[0].end_word - got[0].start_word <= size + 2
 
 
 def test_passages_with_many_edits(spark):
