@@ -145,6 +145,18 @@ def test_piece_encoding_equals_the_library(docs):
         assert r.decoded_sha256 == hashlib.sha256(library.decode(r.ids).encode()).hexdigest()
 
 
+def test_piece_encoding_remembers_a_bounded_number_of_pairs(monkeypatch):
+    import sentencepiece
+
+    monkeypatch.setattr(pieces, "PAIRS", 20)
+    library, table = sentencepiece.SentencePieceProcessor(model_proto=PIECES), pieces.PieceTable(PIECES)
+    draw = random.Random(8)
+    for _ in range(300):
+        text = "".join(draw.choice("abcdehinorst ") for _ in range(25))
+        assert table.encode(text) == [1, *library.encode(text), 2]
+        assert len(table.pairs) <= 20
+
+
 def test_token_files_give_back_all_ids(docs, none):
     from tokenizers import Tokenizer
 
